@@ -149,16 +149,16 @@ def quarantine_bad_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     rows are written as two tables from one pass over the input."""
     flagged = quality.with_reasons(tracks(spark, base_dir))
     out = store_path(spark, base_dir, "quality")
-    split = flagged.withColumn("quarantined", F.size("reasons") > 0)
-    split.write.mode("overwrite").partitionBy("quarantined").parquet(f"{out}/split")
+    split = flagged.withColumn("side", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
+    split.write.mode("overwrite").partitionBy("side").parquet(f"{out}/split")
     stored = spark.read.parquet(f"{out}/split")
-    return stored.where(F.col("quarantined")).select(*cat.TRACK_COLUMNS, "reasons")
+    return stored.where(F.col("side") == "quarantine").select(*cat.TRACK_COLUMNS, "reasons")
 
 
 def clean_side(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that passed every rule, as stored by ``quarantine_bad_tracks``."""
     stored = spark.read.parquet(f"{store_path(spark, base_dir, 'quality')}/split")
-    return stored.where(~F.col("quarantined")).select(*cat.TRACK_COLUMNS)
+    return stored.where(F.col("side") == "clean").select(*cat.TRACK_COLUMNS)
 
 
 # Spark SQL type names of the delivered catalog's columns, in table order.

@@ -381,3 +381,12 @@ def cluster_search_recall(spark: SparkSession, base_dir: str, k: int = rec.DEFAU
             (F.coalesce("hits", F.lit(0)) / F.col("wanted")).alias("recall"),
         )
     )
+
+
+def seed_demand_hourly_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct requests per hour made and seed track, over the whole log;
+    the streaming job converges to the same table."""
+    from cadenza.streaming.demand import seed_demand
+
+    rows = _index_rows(spark, base_dir).select("id", "artists_song")
+    return seed_demand(read_table(spark, base_dir, "seed_requests"), rows)
