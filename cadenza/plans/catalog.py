@@ -30,10 +30,13 @@ def current_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.latest_versions(tracks(spark, base_dir))
 
 
-# The current catalog, in DuckDB SQL, for the reference queries below.
-CURRENT_CATALOG_SQL = """
+# The current catalog, in DuckDB SQL, for the reference queries below. Rows
+# tied on loaded_at are ordered by the other columns, as the job's maximum
+# over whole rows does.
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in cat.TRACK_COLUMNS if c not in ("id", "loaded_at"))
+CURRENT_CATALOG_SQL = f"""
 SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS _rn FROM tracks
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, {_TIE_BREAK}) AS _rn FROM tracks
 ) WHERE _rn = 1
 """
 
