@@ -150,15 +150,24 @@ def fit_index(
     spark.createDataFrame([(loc,)], "path string").coalesce(1).write.mode("overwrite").parquet(
         f"{root}/manifest"
     )
+    _MODELS[(spark.sparkContext.applicationId, loc)] = (projection, centres)
     return open_index(spark, loc)
 
 
+# Fitted models already loaded in this application, by index version. A
+# version folder is never rewritten, so its models can be reused.
+_MODELS: dict[tuple[str, str], tuple[PipelineModel, list[list[float]]]] = {}
+
+
 def open_index(spark: SparkSession, loc: str) -> TrackIndex:
+    key = (spark.sparkContext.applicationId, loc)
+    if key not in _MODELS:
+        projection = PipelineModel.load(f"{loc}/model/projection")
+        centre_rows = spark.read.parquet(f"{loc}/model/centres").orderBy("cluster_pca").collect()
+        _MODELS[key] = (projection, [list(r["centre"]) for r in centre_rows])
+    projection, centres = _MODELS[key]
     stored = spark.read.parquet(f"{loc}/table").select(*INDEX_COLUMNS)
     stored = stored.withColumn("cluster_pca", F.col("cluster_pca").cast("int"))
-    projection = PipelineModel.load(f"{loc}/model/projection")
-    centre_rows = spark.read.parquet(f"{loc}/model/centres").orderBy("cluster_pca").collect()
-    centres = [list(r["centre"]) for r in centre_rows]
     return TrackIndex(stored=stored, projection=projection, centres=centres, path=loc)
 
 
