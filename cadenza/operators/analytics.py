@@ -232,32 +232,36 @@ def artists_per_genre(artist_genres: DataFrame) -> DataFrame:
     return artist_genre_pairs(artist_genres).groupBy("genre").agg(F.count(F.lit(1)).alias("artists"))
 
 
-def track_genres(current: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    """Distinct (track id, genre) reached through the track's credited artists.
+def track_genres(current: DataFrame, artist_genres: DataFrame, *keep: str) -> DataFrame:
+    """Distinct (track id, genre) reached through the track's credited
+    artists, carrying the track columns ``keep``.
 
     The join key is the artist; a very frequent artist is a skewed key, which
     adaptive execution splits (skew join) rather than sending to one task.
     """
     pairs = artist_genre_pairs(artist_genres).withColumnRenamed("artists", "artist")
-    return artist_credits(current).join(pairs, "artist").select("id", "genre").distinct()
+    return (
+        artist_credits(current, *keep)
+        .join(pairs, "artist")
+        .select("id", "genre", *keep)
+        .dropDuplicates(["id", "genre"])
+    )
 
 
 def genre_feature_profile(current: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    tg = track_genres(current, artist_genres)
-    feats = current.select("id", *MEAN_FEATURES)
+    """Tracks and NaN-skipping feature means per genre, each track once per
+    genre however many of its artists carry it."""
     return (
-        tg.join(feats, "id")
+        track_genres(current, artist_genres, *MEAN_FEATURES)
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("tracks"), *feature_means())
     )
 
 
 def genre_decade_counts(current: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    dated = current.where(F.col("year").isNotNull())
-    decades = dated.select("id", decade("year").alias("decade"))
+    dated = current.where(F.col("year").isNotNull()).withColumn("decade", decade("year"))
     return (
-        track_genres(dated, artist_genres)
-        .join(decades, "id")
+        track_genres(dated, artist_genres, "decade")
         .groupBy("genre", "decade")
         .agg(F.count(F.lit(1)).alias("tracks"))
     )

@@ -67,9 +67,11 @@ def cast_catalog(df: DataFrame) -> DataFrame:
     types = dict(df.dtypes)
     casts = {}
     for c in DOUBLE_FEATURES:
-        if types.get(c) != "double":
+        if c in types and types[c] != "double":
             casts[c] = F.col(c).try_cast("double")
     for c in ["year", *LONG_FEATURES]:
+        if c not in types:
+            continue
         if types.get(c) == "string":
             casts[c] = F.col(c).try_cast("double").try_cast("bigint")
         elif types.get(c) != "bigint":
@@ -85,22 +87,27 @@ def clean_catalog(tracks: DataFrame) -> DataFrame:
     return cast_catalog(tracks).withColumn("artists", clean_artists("artists")).select(*TRACK_COLUMNS)
 
 
-def latest_versions(tracks: DataFrame, with_copies: bool = False) -> DataFrame:
+def latest_versions(
+    tracks: DataFrame, columns: list[str] | None = None, with_copies: bool = False
+) -> DataFrame:
     """One row per track id: the most recently delivered version.
 
     A single shuffle on ``id`` with map-side partial aggregation. The maximum
-    of a struct that leads with ``loaded_at`` picks the newest version and
-    breaks ties between differing same-time rows deterministically.
+    of a struct that leads with ``loaded_at`` picks the newest version; rows
+    delivered at the same time are told apart by the other carried columns.
+    Only ``columns`` (all catalog columns by default) are carried, so the scan
+    reads just those.
     """
-    rest = [c for c in TRACK_COLUMNS if c not in ("id", "loaded_at")]
+    wanted = set(columns) if columns is not None else set(TRACK_COLUMNS)
+    rest = [c for c in TRACK_COLUMNS if c not in ("id", "loaded_at") and c in wanted]
     aggs = [F.max(F.struct("loaded_at", *rest)).alias("v")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     out = tracks.groupBy("id").agg(*aggs)
-    cols = [F.col("id")] + [F.col(f"v.{c}").alias(c) for c in TRACK_COLUMNS if c != "id"]
+    select = [F.col("id")] + [F.col(f"v.{c}").alias(c) for c in TRACK_COLUMNS if c in ("loaded_at", *rest)]
     if with_copies:
-        cols.append(F.col("copies"))
-    return out.select(*cols)
+        select.append(F.col("copies"))
+    return out.select(*select)
 
 
 def has_gap(columns: list[str], doubles: list[str]) -> F.Column:

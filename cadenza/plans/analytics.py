@@ -13,9 +13,14 @@ from cadenza.operators import analytics as an
 from cadenza.operators.catalog import MEAN_FEATURES
 from cadenza.operators.features import RECOMMENDER_FEATURES
 from cadenza.operators.catalog import drop_incomplete
-from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, CURRENT_CATALOG_SQL, current_catalog
+from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, current_catalog, current_catalog_sql
 from cadenza.sources.tables import read_table
 
+# Columns the jobs carry through the current catalog.
+_YEAR_MEANS = ["year", *MEAN_FEATURES]
+_ARTIST_MEANS = ["artists", *MEAN_FEATURES]
+_TOP_TRACK_COLUMNS = ["name", "artists", "year", "popularity"]
+
 # Decade label in DuckDB SQL (exact integer arithmetic).
 _DECADE = "CAST(year - ((year % 10) + 10) % 10 AS VARCHAR) || 's'"
 
@@ -34,20 +39,20 @@ _GENRE_LIST = "list_distinct(list_transform(regexp_extract_all(coalesce(genres,
 
 
 def year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.year_counts(current_catalog(spark, base_dir))
+    return an.year_counts(current_catalog(spark, base_dir, ["year"]))
 
 
 YEAR_COUNTS_SQL = f"""
-SELECT year, count(*) AS tracks FROM ({CURRENT_CATALOG_SQL}) WHERE year IS NOT NULL GROUP BY year
+SELECT year, count(*) AS tracks FROM ({current_catalog_sql(['year'])}) WHERE year IS NOT NULL GROUP BY year
 """
 
 
 def decade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.decade_counts(current_catalog(spark, base_dir))
+    return an.decade_counts(current_catalog(spark, base_dir, ["year"]))
 
 
 DECADE_COUNTS_SQL = f"""
-SELECT {_DECADE} AS decade, count(*) AS qtd FROM ({CURRENT_CATALOG_SQL}) WHERE year IS NOT NULL GROUP BY 1
+SELECT {_DECADE} AS decade, count(*) AS qtd FROM ({current_catalog_sql(['year'])}) WHERE year IS NOT NULL GROUP BY 1
 """
 
 
@@ -62,33 +67,33 @@ FROM year_stats GROUP BY 1
 
 
 def decade_profile_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.decade_profile_weighted(current_catalog(spark, base_dir))
+    return an.decade_profile_weighted(current_catalog(spark, base_dir, _YEAR_MEANS))
 
 
 DECADE_PROFILE_WEIGHTED_SQL = f"""
 SELECT {_DECADE} AS decade, count(*) AS tracks, {_MEANS}
-FROM ({CURRENT_CATALOG_SQL}) WHERE year IS NOT NULL GROUP BY 1
+FROM ({current_catalog_sql(_YEAR_MEANS)}) WHERE year IS NOT NULL GROUP BY 1
 """
 
 
 def year_profile_from_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.year_profile(current_catalog(spark, base_dir))
+    return an.year_profile(current_catalog(spark, base_dir, _YEAR_MEANS))
 
 
 YEAR_PROFILE_FROM_TRACKS_SQL = f"""
 SELECT year, count(*) AS tracks, {_MEANS}
-FROM ({CURRENT_CATALOG_SQL}) WHERE year IS NOT NULL GROUP BY 1
+FROM ({current_catalog_sql(_YEAR_MEANS)}) WHERE year IS NOT NULL GROUP BY 1
 """
 
 
 def explicit_share_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.explicit_share_by_decade(current_catalog(spark, base_dir))
+    return an.explicit_share_by_decade(current_catalog(spark, base_dir, ["year", "explicit"]))
 
 
 EXPLICIT_SHARE_BY_DECADE_SQL = f"""
 SELECT decade, tracks, explicit_tracks, explicit_tracks / tracks AS share FROM (
   SELECT {_DECADE} AS decade, count(*) AS tracks, count(*) FILTER (WHERE explicit = 1) AS explicit_tracks
-  FROM ({CURRENT_CATALOG_SQL}) WHERE year IS NOT NULL AND explicit IS NOT NULL GROUP BY 1)
+  FROM ({current_catalog_sql(['year', 'explicit'])}) WHERE year IS NOT NULL AND explicit IS NOT NULL GROUP BY 1)
 """
 
 
@@ -118,19 +123,19 @@ SELECT decade, feature, value FROM (
 
 
 def top_tracks_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.top_tracks_per_year(current_catalog(spark, base_dir))
+    return an.top_tracks_per_year(current_catalog(spark, base_dir, _TOP_TRACK_COLUMNS))
 
 
 TOP_TRACKS_PER_YEAR_SQL = f"""
 SELECT year, CAST(rank AS INTEGER) AS rank, id, name, {CLEAN_ARTISTS_SQL} AS artists, popularity FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY popularity DESC, id) AS rank
-  FROM ({CURRENT_CATALOG_SQL}) WHERE year IS NOT NULL AND popularity IS NOT NULL)
+  FROM ({current_catalog_sql(_TOP_TRACK_COLUMNS)}) WHERE year IS NOT NULL AND popularity IS NOT NULL)
 WHERE rank <= 10
 """
 
 
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = current_catalog(spark, base_dir)
+    current = current_catalog(spark, base_dir, RECOMMENDER_FEATURES)
     complete = drop_incomplete(current, RECOMMENDER_FEATURES)
     return an.feature_correlations(complete, RECOMMENDER_FEATURES)
 
@@ -139,20 +144,20 @@ def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def artist_track_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.artist_track_counts(current_catalog(spark, base_dir))
+    return an.artist_track_counts(current_catalog(spark, base_dir, ["artists"]))
 
 
-_CREDITS_SQL = f"SELECT id, unnest({_ARTIST_LIST}) AS artist FROM ({CURRENT_CATALOG_SQL})"
+_CREDITS_SQL = f"SELECT id, unnest({_ARTIST_LIST}) AS artist FROM ({current_catalog_sql(['artists'])})"
 
 ARTIST_TRACK_COUNTS_SQL = f"SELECT artist, count(*) AS tracks FROM ({_CREDITS_SQL}) GROUP BY artist"
 
 
 def approx_distinct_artists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.approx_distinct_artists(current_catalog(spark, base_dir))
+    return an.approx_distinct_artists(current_catalog(spark, base_dir, ["artists"]))
 
 
 def artist_collaborations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.artist_collaborations(current_catalog(spark, base_dir))
+    return an.artist_collaborations(current_catalog(spark, base_dir, ["artists"]))
 
 
 ARTIST_COLLABORATIONS_SQL = f"""
@@ -163,12 +168,12 @@ GROUP BY 1, 2
 
 
 def artist_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.artist_feature_profile(current_catalog(spark, base_dir))
+    return an.artist_feature_profile(current_catalog(spark, base_dir, _ARTIST_MEANS))
 
 
 ARTIST_FEATURE_PROFILE_SQL = f"""
 SELECT artist, count(*) AS tracks, {_MEANS}
-FROM (SELECT c.artist, t.* FROM ({_CREDITS_SQL}) c JOIN ({CURRENT_CATALOG_SQL}) t USING (id))
+FROM (SELECT c.artist, t.* FROM ({_CREDITS_SQL}) c JOIN ({current_catalog_sql(_ARTIST_MEANS)}) t USING (id))
 GROUP BY artist
 """
 
@@ -197,7 +202,7 @@ WHERE replace(artists, '"', '') IN (SELECT artists FROM ({TOP_ARTISTS_SQL}))
 
 
 def reconcile_artist_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.reconcile_artist_counts(read_table(spark, base_dir, "artist_stats"), current_catalog(spark, base_dir))
+    return an.reconcile_artist_counts(read_table(spark, base_dir, "artist_stats"), current_catalog(spark, base_dir, ["artists"]))
 
 
 RECONCILE_ARTIST_COUNTS_SQL = f"""
@@ -211,7 +216,7 @@ FROM p FULL OUTER JOIN c ON p.artist = c.artist
 
 
 def reconcile_year_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.reconcile_year_stats(read_table(spark, base_dir, "year_stats"), current_catalog(spark, base_dir))
+    return an.reconcile_year_stats(read_table(spark, base_dir, "year_stats"), current_catalog(spark, base_dir, _YEAR_MEANS))
 
 
 _FEATURE_LIST = ", ".join(MEAN_FEATURES)
@@ -277,7 +282,7 @@ ARTISTS_PER_GENRE_SQL = f"SELECT genre, count(DISTINCT artist) AS artists FROM (
 
 
 def genre_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.genre_feature_profile(current_catalog(spark, base_dir), read_table(spark, base_dir, "artist_genres"))
+    return an.genre_feature_profile(current_catalog(spark, base_dir, _ARTIST_MEANS), read_table(spark, base_dir, "artist_genres"))
 
 
 _TRACK_GENRES_SQL = f"""
@@ -286,18 +291,18 @@ SELECT DISTINCT c.id, g.genre FROM ({_CREDITS_SQL}) c JOIN ({_ARTIST_GENRE_SQL})
 
 GENRE_FEATURE_PROFILE_SQL = f"""
 SELECT genre, count(*) AS tracks, {_MEANS}
-FROM (SELECT tg.genre, t.* FROM ({_TRACK_GENRES_SQL}) tg JOIN ({CURRENT_CATALOG_SQL}) t USING (id))
+FROM (SELECT tg.genre, t.* FROM ({_TRACK_GENRES_SQL}) tg JOIN ({current_catalog_sql(_ARTIST_MEANS)}) t USING (id))
 GROUP BY genre
 """
 
 
 def genre_decade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.genre_decade_counts(current_catalog(spark, base_dir), read_table(spark, base_dir, "artist_genres"))
+    return an.genre_decade_counts(current_catalog(spark, base_dir, ["artists", "year"]), read_table(spark, base_dir, "artist_genres"))
 
 
 GENRE_DECADE_COUNTS_SQL = f"""
 SELECT tg.genre, {_DECADE} AS decade, count(*) AS tracks
-FROM ({_TRACK_GENRES_SQL}) tg JOIN ({CURRENT_CATALOG_SQL}) t USING (id)
+FROM ({_TRACK_GENRES_SQL}) tg JOIN ({current_catalog_sql(['artists', 'year'])}) t USING (id)
 WHERE year IS NOT NULL GROUP BY 1, 2
 """
 
@@ -305,7 +310,7 @@ FEATURE_CORRELATIONS_PAIRS = [
     (a, b) for i, a in enumerate(RECOMMENDER_FEATURES) for b in RECOMMENDER_FEATURES[i + 1 :]
 ]
 _COMPLETE_CURRENT_SQL = f"""
-SELECT * FROM ({CURRENT_CATALOG_SQL}) WHERE {" AND ".join(
+SELECT * FROM ({current_catalog_sql(RECOMMENDER_FEATURES)}) WHERE {" AND ".join(
     f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in RECOMMENDER_FEATURES)}
 """
 FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(

@@ -25,21 +25,29 @@ def tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tracks")
 
 
-def current_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current catalog: newest delivered version of every track id."""
-    return cat.latest_versions(tracks(spark, base_dir))
-
-
-# The current catalog, in DuckDB SQL, for the reference queries below. Rows
-# tied on loaded_at are ordered by the other columns, as the job's maximum
-# over whole rows does.
-_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in cat.TRACK_COLUMNS if c not in ("id", "loaded_at"))
-CURRENT_CATALOG_SQL = f"""
+def current_catalog(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current catalog: newest delivered version of every track id,
+    carrying only ``columns`` (all by default) besides id and loaded_at."""
+    return cat.latest_versions(tracks(spark, base_dir), columns)
+
+
+def current_catalog_sql(columns: list[str] | None = None) -> str:
+    """The current catalog in DuckDB SQL, for the reference queries. Rows
+    tied on loaded_at are ordered by the carried columns, as the job's
+    maximum over them does."""
+    wanted = set(columns) if columns is not None else set(cat.TRACK_COLUMNS)
+    rest = [c for c in cat.TRACK_COLUMNS if c not in ("id", "loaded_at") and c in wanted]
+    order = ", ".join(["loaded_at DESC", *[f"{c} DESC NULLS LAST" for c in rest]])
+    return f"""
 SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, {_TIE_BREAK}) AS _rn FROM tracks
+  SELECT id, loaded_at{"".join(", " + c for c in rest)},
+         row_number() OVER (PARTITION BY id ORDER BY {order}) AS _rn FROM tracks
 ) WHERE _rn = 1
 """
 
+
+CURRENT_CATALOG_SQL = current_catalog_sql()
+
 # Artists cleaned from list syntax, in DuckDB SQL.
 CLEAN_ARTISTS_SQL = "replace(replace(replace(replace(artists, '[', ''), ']', ''), chr(39), ''), ',', ';')"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import metadata as md
-from cadenza.plans.catalog import CURRENT_CATALOG_SQL, current_catalog
+from cadenza.plans.catalog import current_catalog, current_catalog_sql
 from cadenza.sources.storage import store_path
 from cadenza.sources.tables import read_table
 from cadenza.sources.upsert import upsert
@@ -45,21 +45,21 @@ def current_meta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enrich_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return md.enrich(current_catalog(spark, base_dir), current_meta(spark, base_dir))
+    return md.enrich(current_catalog(spark, base_dir, ["name"]), current_meta(spark, base_dir))
 
 
 ENRICH_TRACKS_SQL = f"""
 SELECT c.id, c.name, m.name AS meta_name, m.cover_url, m.fetched_at
-FROM ({CURRENT_CATALOG_SQL}) c LEFT JOIN ({MERGE_TRACK_META_SQL}) m ON c.id = m.id
+FROM ({current_catalog_sql(["name"])}) c LEFT JOIN ({MERGE_TRACK_META_SQL}) m ON c.id = m.id
 """
 
 
 def meta_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return md.meta_coverage(current_catalog(spark, base_dir), current_meta(spark, base_dir))
+    return md.meta_coverage(current_catalog(spark, base_dir, ["year"]), current_meta(spark, base_dir))
 
 
 META_COVERAGE_SQL = f"""
 SELECT {_DECADE} AS decade, count(*) AS tracks, count(m.id) AS with_meta, count(m.cover_url) AS with_cover
-FROM ({CURRENT_CATALOG_SQL}) c LEFT JOIN ({MERGE_TRACK_META_SQL}) m ON c.id = m.id
+FROM ({current_catalog_sql(["year"])}) c LEFT JOIN ({MERGE_TRACK_META_SQL}) m ON c.id = m.id
 WHERE year IS NOT NULL GROUP BY 1
 """
