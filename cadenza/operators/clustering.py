@@ -24,7 +24,9 @@ def nearest_centre(vec: Column | str, centres: list[list[float]], dim: int) -> C
     """Number of the centre nearest ``vec``; ties go to the lower number.
 
     The minimum of ``(squared distance, number)`` structs is taken in one
-    expression, so assignment is a projection - no join, no Python.
+    expression, so assignment is a projection - no join, no Python. For many
+    centres prefer ``with_nearest_centre``, which keeps the generated code
+    small.
     """
     v = F.col(vec) if isinstance(vec, str) else vec
     cands = [
@@ -37,6 +39,19 @@ def nearest_centre(vec: Column | str, centres: list[list[float]], dim: int) -> C
     return F.array_min(F.array(*cands))["j"].cast("int")
 
 
+def with_nearest_centre(df: DataFrame, vec: str, centres: list[list[float]], dim: int, out: str) -> DataFrame:
+    """Add ``out``, the number of the centre nearest ``vec`` (ties to the
+    lower number). The distances to the centres are separate columns of one
+    projection, which code generation compiles in pieces; a second
+    projection takes the minimum."""
+    v = F.col(vec)
+    dists = {
+        f"_d{j}": squared_distance(v, F.array(*[F.lit(float(x)) for x in c]), dim) for j, c in enumerate(centres)
+    }
+    pick = F.array_min(F.array(*[F.struct(F.col(f"_d{j}").alias("d"), F.lit(j).alias("j")) for j in range(len(centres))]))
+    return df.withColumns(dists).withColumn(out, pick["j"].cast("int")).drop(*dists)
+
+
 def centres_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
     """The fitted centres as a small table ``(cluster_pca, centre)``."""
     return spark.createDataFrame(

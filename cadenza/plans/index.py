@@ -13,6 +13,7 @@ lists) are kept per version and never mix two fits.
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import parse_list
 from cadenza.operators.catalog import index_rows
-from cadenza.operators.clustering import centres_table, fit_kmeans, nearest_centre
+from cadenza.operators.clustering import centres_table, fit_kmeans, with_nearest_centre
 from cadenza.operators.features import RECOMMENDER_FEATURES, project, projection_pipeline
 from cadenza.sources.storage import store_path
 from cadenza.sources.tables import read_table
@@ -33,6 +34,8 @@ from cadenza.sources.upsert import table_exists
 COMPONENTS = 6
 CLUSTERS = 50
 KMEANS_SEED = 1224
+# Rows per file of the stored index.
+ROWS_PER_FILE = 2_000_000
 
 # Columns of the stored index table.
 INDEX_COLUMNS = [
@@ -94,7 +97,7 @@ def build_index_rows(
     """Project labelled catalog rows and place each in its nearest centre."""
     projected = project(projection, rows)
     dim = len(centres[0])
-    return projected.select(
+    placed = projected.select(
         "id",
         "artists_song",
         "artists",
@@ -105,16 +108,33 @@ def build_index_rows(
         F.col("pca_features")[0].alias("x"),
         F.col("pca_features")[1].alias("y"),
         F.lit(origin).alias("origin"),
-        nearest_centre("pca_features", centres, dim).alias("cluster_pca"),
     )
-
-
-def write_index_table(table: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write index rows partitioned by cluster. Rows are sorted by cluster
-    within each task (no shuffle), so each task writes at most one file per
-    cluster, and a large cluster is spread over many tasks' files."""
+    return with_nearest_centre(placed, "pca_features", centres, dim, "cluster_pca")
+
+
+def write_index_table(
+    table: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write index rows partitioned by cluster, in files of about
+    ``rows_per_file`` rows.
+
+    Rows are counted per cluster first (one row per cluster comes back).
+    Each cluster is then spread over as many hash buckets of its ids as its
+    size calls for, and the rows are shuffled on (cluster, bucket): a large
+    cluster is written by many tasks, and no task writes a file per cluster.
+    """
+    counts = table.groupBy("cluster_pca").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not counts:
+        table.write.mode(mode).partitionBy("cluster_pca").parquet(path)
+        return
+    spread = {int(r["cluster_pca"]): max(1, math.ceil(r["n"] / rows_per_file)) for r in counts}
+    buckets = F.create_map(*[F.lit(x) for c, b in sorted(spread.items()) for x in (c, b)])
+    salted = table.withColumn(
+        "_bucket", F.pmod(F.xxhash64("id"), F.coalesce(F.element_at(buckets, F.col("cluster_pca")), F.lit(1)))
+    )
     (
-        table.sortWithinPartitions("cluster_pca")
+        salted.repartition(sum(spread.values()), "cluster_pca", "_bucket")
+        .drop("_bucket")
         .write.mode(mode)
         .partitionBy("cluster_pca")
         .parquet(path)
@@ -144,7 +164,11 @@ def fit_index(
         projection.write().overwrite().save(f"{loc}/model/projection")
         kmeans.write().overwrite().save(f"{loc}/model/kmeans")
         centres_table(spark, centres).write.mode("overwrite").parquet(f"{loc}/model/centres")
-        write_index_table(build_index_rows(projection, rows, centres), f"{loc}/table")
+        built = build_index_rows(projection, rows, centres).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_index_table(built, f"{loc}/table")
+        finally:
+            built.unpersist()
     finally:
         rows.unpersist()
     spark.createDataFrame([(loc,)], "path string").coalesce(1).write.mode("overwrite").parquet(
