@@ -13,7 +13,7 @@ from cadenza.operators import analytics as an
 from cadenza.operators.catalog import MEAN_FEATURES
 from cadenza.operators.features import RECOMMENDER_FEATURES
 from cadenza.operators.catalog import drop_incomplete
-from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, current_catalog, current_catalog_sql
+from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, current_catalog, current_catalog_sql, nan_sql
 from cadenza.sources.tables import read_table
 
 # Columns the jobs carry through the current catalog.
@@ -26,7 +26,7 @@ _DECADE = "CAST(year - ((year % 10) + 10) % 10 AS VARCHAR) || 's'"
 
 
 def _nan_mean(c: str) -> str:
-    return f"avg(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END) AS {c}"
+    return f"avg(CASE WHEN {nan_sql(c)} THEN NULL ELSE CAST({c} AS DOUBLE) END) AS {c}"
 
 
 _MEANS = ", ".join(_nan_mean(c) for c in MEAN_FEATURES)
@@ -311,7 +311,7 @@ FEATURE_CORRELATIONS_PAIRS = [
 ]
 _COMPLETE_CURRENT_SQL = f"""
 SELECT * FROM ({current_catalog_sql(RECOMMENDER_FEATURES)}) WHERE {" AND ".join(
-    f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in RECOMMENDER_FEATURES)}
+    f"{c} IS NOT NULL AND NOT {nan_sql(c)}" for c in RECOMMENDER_FEATURES)}
 """
 FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "

@@ -48,6 +48,13 @@ SELECT * EXCLUDE (_rn) FROM (
 
 CURRENT_CATALOG_SQL = current_catalog_sql()
 
+def nan_sql(c: str) -> str:
+    """DuckDB SQL that is true when ``c`` is NaN. Compared as text, because
+    Parquet row-group statistics ignore NaN and a pushed-down NaN test can
+    skip the very rows it looks for."""
+    return f"(CAST({c} AS VARCHAR) = 'nan')"
+
+
 # Artists cleaned from list syntax, in DuckDB SQL.
 CLEAN_ARTISTS_SQL = "replace(replace(replace(replace(artists, '[', ''), ']', ''), chr(39), ''), ',', ';')"
 
@@ -82,15 +89,15 @@ SELECT * FROM ({CLEAN_CATALOG_SQL})
 WHERE id IS NOT NULL AND name IS NOT NULL AND artists IS NOT NULL AND release_date IS NOT NULL
   AND year IS NOT NULL AND duration_ms IS NOT NULL AND mode IS NOT NULL AND key IS NOT NULL
   AND explicit IS NOT NULL AND popularity IS NOT NULL AND loaded_at IS NOT NULL
-  AND acousticness IS NOT NULL AND NOT isnan(acousticness)
-  AND danceability IS NOT NULL AND NOT isnan(danceability)
-  AND energy IS NOT NULL AND NOT isnan(energy)
-  AND instrumentalness IS NOT NULL AND NOT isnan(instrumentalness)
-  AND liveness IS NOT NULL AND NOT isnan(liveness)
-  AND loudness IS NOT NULL AND NOT isnan(loudness)
-  AND speechiness IS NOT NULL AND NOT isnan(speechiness)
-  AND tempo IS NOT NULL AND NOT isnan(tempo)
-  AND valence IS NOT NULL AND NOT isnan(valence)
+  AND acousticness IS NOT NULL AND NOT {nan_sql('acousticness')}
+  AND danceability IS NOT NULL AND NOT {nan_sql('danceability')}
+  AND energy IS NOT NULL AND NOT {nan_sql('energy')}
+  AND instrumentalness IS NOT NULL AND NOT {nan_sql('instrumentalness')}
+  AND liveness IS NOT NULL AND NOT {nan_sql('liveness')}
+  AND loudness IS NOT NULL AND NOT {nan_sql('loudness')}
+  AND speechiness IS NOT NULL AND NOT {nan_sql('speechiness')}
+  AND tempo IS NOT NULL AND NOT {nan_sql('tempo')}
+  AND valence IS NOT NULL AND NOT {nan_sql('valence')}
 """
 
 
@@ -205,12 +212,12 @@ _VALID_RD = (
 
 
 def _ok(c: str) -> str:
-    return f"({c} IS NOT NULL AND NOT isnan({c}))"
+    return f"({c} IS NOT NULL AND NOT {nan_sql(c)})"
 
 
 _RULES_SQL = {
     "null_field": " OR ".join(f"{c} IS NULL" for c in cat.CATALOG_COLUMNS),
-    "nan_feature": " OR ".join(f"coalesce(isnan({c}), false)" for c in cat.DOUBLE_FEATURES),
+    "nan_feature": " OR ".join(f"coalesce({nan_sql(c)}, false)" for c in cat.DOUBLE_FEATURES),
     "unit_range": " OR ".join(f"({_ok(c)} AND ({c} < 0 OR {c} > 1))" for c in _UNIT),
     "key_range": "coalesce(key < 0 OR key > 11, false)",
     "binary_flag": "coalesce(mode NOT IN (0, 1), false) OR coalesce(explicit NOT IN (0, 1), false)",

@@ -25,7 +25,7 @@ from cadenza.operators.catalog import (
 from cadenza.operators.clustering import fit_kmeans, kmeans_cost, nearest_centre, silhouette
 from cadenza.operators.knn import knn_join
 from cadenza.plans import index as idx
-from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, CURRENT_CATALOG_SQL
+from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, CURRENT_CATALOG_SQL, nan_sql
 from cadenza.plans.metadata import current_meta
 from cadenza.sources import csv_lines
 from cadenza.sources.tables import read_table
@@ -214,7 +214,7 @@ _COMPLETE_SQL = " AND ".join(
         "mode", "key", "explicit", "popularity",
     ]
 ) + " AND " + " AND ".join(
-    f"NOT isnan({c})"
+    f"NOT {nan_sql(c)}"
     for c in ["acousticness", "danceability", "energy", "instrumentalness", "liveness", "loudness",
               "speechiness", "tempo", "valence"]
 )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import is_nan, strip_double_quotes
 from cadenza.operators.knn import knn_join
+from cadenza.plans.catalog import nan_sql
 from cadenza.sources.tables import read_table
 
 # The eleven means, in the order the vectors use.
@@ -80,7 +81,7 @@ def similar_genres(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 def _complete_sql(table: str) -> str:
     return f"SELECT * FROM {table} WHERE " + " AND ".join(
-        f"{c} IS NOT NULL AND NOT isnan({c})" for c in SOUND_FEATURES
+        f"{c} IS NOT NULL AND NOT {nan_sql(c)}" for c in SOUND_FEATURES
     )
 
 

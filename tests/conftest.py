@@ -75,9 +75,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
-            # Loaded into memory: DuckDB's Parquet filter pushdown can skip
-            # NaN values that a NaN test should find.
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
