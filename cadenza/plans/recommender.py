@@ -390,3 +390,65 @@ def seed_demand_hourly_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
     rows = _index_rows(spark, base_dir).select("id", "artists_song")
     return seed_demand(read_table(spark, base_dir, "seed_requests"), rows)
+
+
+# ---------------------------------------------------------------- cluster and answer diagnostics
+
+
+def cluster_genre_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres of each cluster of the index: tracks of the cluster reaching
+    the genre through a credited artist, and their share of the cluster.
+    Helps name clusters for users."""
+    from cadenza.operators.analytics import artist_genre_pairs
+
+    table = idx.load_index(spark, base_dir).table
+    credits = table.select("id", "cluster_pca", F.explode("artist_list").alias("artist"))
+    pairs = artist_genre_pairs(read_table(spark, base_dir, "artist_genres")).withColumnRenamed("artists", "artist")
+    per_track = credits.join(pairs, "artist").select("cluster_pca", "id", "genre").distinct()
+    counts = per_track.groupBy("cluster_pca", "genre").agg(F.count(F.lit(1)).alias("tracks"))
+    sizes = table.groupBy("cluster_pca").agg(F.count(F.lit(1)).alias("cluster_tracks"))
+    return counts.join(sizes, "cluster_pca").withColumn("share", F.col("tracks") / F.col("cluster_tracks"))
+
+
+def playlist_diversity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per answered request: how many tracks, distinct credited artists and
+    distinct decades its answer holds, to spot one-artist playlists."""
+    table = idx.load_index(spark, base_dir).table
+    answers = recommend_for_requests(spark, base_dir).select("request_id", "id")
+    tracks = table.select("id", "artist_list", decade("year").alias("decade"))
+    return (
+        answers.join(tracks, "id")
+        .groupBy("request_id")
+        .agg(
+            F.count(F.lit(1)).alias("tracks"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("artist_list")))).alias("artists"),
+            F.count_distinct("decade").alias("decades"),
+        )
+    )
+
+
+def request_latency_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour requests were made: requests (first arrivals), mean and
+    largest delay between making and receiving, in seconds, and how many
+    arrived over an hour late."""
+    firsts = rec.first_arrivals(read_table(spark, base_dir, "seed_requests"))
+    delay = F.unix_micros("received_at") / 1e6 - F.unix_micros("requested_at") / 1e6
+    return (
+        firsts.withColumn("delay_s", delay)
+        .groupBy(F.date_trunc("hour", "requested_at").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.avg("delay_s").alias("mean_delay_s"),
+            F.max("delay_s").alias("max_delay_s"),
+            F.count_if(F.col("delay_s") > 3600).alias("late_requests"),
+        )
+    )
+
+
+REQUEST_LATENCY_HOURLY_SQL = f"""
+SELECT date_trunc('hour', requested_at) AS hour, count(*) AS requests,
+       avg(epoch_us(received_at) / 1e6 - epoch_us(requested_at) / 1e6) AS mean_delay_s,
+       max(epoch_us(received_at) / 1e6 - epoch_us(requested_at) / 1e6) AS max_delay_s,
+       count(*) FILTER (WHERE epoch_us(received_at) / 1e6 - epoch_us(requested_at) / 1e6 > 3600) AS late_requests
+FROM ({_FIRST_ARRIVALS_SQL}) GROUP BY 1
+"""

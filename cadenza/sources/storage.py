@@ -14,6 +14,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Layout of the stored tables and models; a new layout never reads an old one.
+LAYOUT = "layout-1"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,4 +53,4 @@ def dataset_key(base_dir: str) -> str:
 
 def store_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Path of a stored table or model belonging to the input ``base_dir``."""
-    return "/".join([checkpoint_root(spark), "cadenza", dataset_key(base_dir), *parts])
+    return "/".join([checkpoint_root(spark), "cadenza", LAYOUT, dataset_key(base_dir), *parts])

@@ -156,3 +156,16 @@ def test_features_are_the_documented_fifteen(spark, sf0001):
     cols = rec.scale_features(spark, sf0001).first()["features_scaled"]
     assert len(cols) == len(RECOMMENDER_FEATURES) == 15
     assert Vectors.dense(cols).size == 15
+
+
+def test_cluster_genre_mix_and_playlist_diversity(spark, sf0001, fitted):
+    _, pdf = fitted
+    mix = rec.cluster_genre_mix(spark, sf0001).toPandas()
+    sizes = pdf.groupby("cluster_pca").size()
+    assert (mix.tracks <= mix.cluster_tracks).all() and (mix.share <= 1).all()
+    assert (mix.set_index("cluster_pca").cluster_tracks == sizes.loc[mix.cluster_pca].values).all()
+    answers = rec.recommend_for_requests(spark, sf0001).toPandas()
+    div = rec.playlist_diversity(spark, sf0001).toPandas().set_index("request_id")
+    per_request = answers.groupby("request_id").size()
+    assert (div.tracks == per_request.loc[div.index]).all()
+    assert (div.artists >= 1).all() and (div.decades >= 1).all() and (div.decades <= div.tracks).all()

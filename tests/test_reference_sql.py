@@ -45,6 +45,7 @@ CASES = [
     ("meta_coverage", metadata.meta_coverage, metadata.META_COVERAGE_SQL),
     ("resolve_seeds", recommender.resolve_seeds, recommender.RESOLVE_SEEDS_SQL),
     ("request_resolution_stats", recommender.request_resolution_stats, recommender.REQUEST_RESOLUTION_STATS_SQL),
+    ("request_latency_hourly", recommender.request_latency_hourly, recommender.REQUEST_LATENCY_HOURLY_SQL),
     ("similar_genres", similarity.similar_genres, similarity.SIMILAR_GENRES_SQL),
     ("similar_artists", similarity.similar_artists, similarity.SIMILAR_ARTISTS_SQL),
 ]
