@@ -7,12 +7,10 @@ constants state the same result in DuckDB SQL over the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.operators import analytics as an
-from cadenza.operators.catalog import MEAN_FEATURES
+from cadenza.operators.catalog import MEAN_FEATURES, drop_incomplete
 from cadenza.operators.features import RECOMMENDER_FEATURES
-from cadenza.operators.catalog import drop_incomplete
 from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, current_catalog, current_catalog_sql, nan_sql
 from cadenza.sources.tables import read_table
 

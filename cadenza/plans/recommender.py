@@ -16,7 +16,7 @@ from cadenza.operators import features as feat
 from cadenza.operators import recommend as rec
 from cadenza.operators.catalog import (
     CATALOG_COLUMNS,
-    clean_catalog_keep as clean_artists_only,
+    clean_catalog_keep,
     drop_incomplete,
     index_rows,
     label_tracks,
@@ -189,7 +189,7 @@ def assign_new_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels carried by two or more current track ids."""
-    current = label_tracks(clean_artists_only(latest_versions(read_table(spark, base_dir, "tracks"), ["name", "artists"])))
+    current = label_tracks(clean_catalog_keep(latest_versions(read_table(spark, base_dir, "tracks"), ["name", "artists"])))
     return (
         current.where(F.col("artists_song").isNotNull())
         .groupBy("artists_song")
