@@ -304,8 +304,29 @@ def reconcile_year_stats(year_stats: DataFrame, current: DataFrame) -> DataFrame
 
 
 def feature_correlations(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Pearson correlation of every feature pair, in one aggregation pass."""
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1 :]]
-    stats = rows.agg(*[F.corr(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    parts = ", ".join(f"'{a}', '{b}', r{i}" for i, (a, b) in enumerate(pairs))
-    return stats.selectExpr(f"stack({len(pairs)}, {parts}) AS (feature_a, feature_b, correlation)")
+    """Pearson correlation of every feature pair, ``feature_a`` before
+    ``feature_b`` in the given order; NULL for a constant feature or fewer
+    than two rows.
+
+    MLlib computes the whole matrix in one tree aggregation (a Gramian the
+    size of the feature list); only that small matrix reaches the driver.
+    """
+    from pyspark import StorageLevel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = rows.sparkSession
+    vectors = VectorAssembler(inputCols=features, outputCol="_v").transform(
+        rows.select(*[F.col(c).cast("double").alias(c) for c in features])
+    ).select("_v").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        enough = vectors.limit(2).count() == 2
+        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray() if enough else None
+    finally:
+        vectors.unpersist()
+    out = []
+    for i, a in enumerate(features):
+        for j in range(i + 1, len(features)):
+            r = None if matrix is None else float(matrix[i][j])
+            out.append((a, features[j], None if r is None or r != r else r))
+    return spark.createDataFrame(out, "feature_a string, feature_b string, correlation double")

@@ -74,3 +74,16 @@ def test_nan_is_not_null_in_counts(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1.0,)], "x double")
     assert df.select(F.count("x")).first()[0] == 2
     assert math.isnan(df.first()[0])
+
+
+def test_correlations_are_null_for_constant_features_and_single_rows(spark):
+    from cadenza.operators.analytics import feature_correlations
+
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.5, 5.0), (3.0, 6.0, 5.0)], "a double, b double, c double")
+    got = {(r[0], r[1]): r[2] for r in feature_correlations(df, ["a", "b", "c"]).collect()}
+    import numpy as np
+
+    assert got[("a", "b")] == pytest.approx(np.corrcoef([1.0, 2.0, 3.0], [2.0, 4.5, 6.0])[0, 1])
+    assert got[("a", "c")] is None and got[("b", "c")] is None
+    one = feature_correlations(df.limit(1), ["a", "b"]).collect()
+    assert [r[2] for r in one] == [None]
