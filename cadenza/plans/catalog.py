@@ -32,7 +32,7 @@ def current_catalog(spark: SparkSession, base_dir: str, columns: list[str] | Non
 
 
 def current_catalog_sql(columns: list[str] | None = None) -> str:
-    """The current catalog in DuckDB SQL, for the reference queries. Rows
+    """The current catalog in DuckDB SQL, for the expected-result queries. Rows
     tied on loaded_at are ordered by the carried columns, as the job's
     maximum over them does."""
     wanted = set(columns) if columns is not None else set(cat.TRACK_COLUMNS)

@@ -120,7 +120,7 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def assert_same(spark_df, con, sql: str) -> None:
     got = normalise(spark_rows(spark_df))
     want = normalise(duck_rows(con, sql))
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for a, b in zip(g, w):

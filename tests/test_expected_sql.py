@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return the same rows as
+"""Every job that has expected-result SQL beside it must return the same rows as
 that SQL run by DuckDB over the same input tables."""
 
 from __future__ import annotations
@@ -53,6 +53,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_expected_sql(spark, request, folder, name, job, sql):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), duck(base), sql)
