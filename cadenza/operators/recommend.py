@@ -89,7 +89,9 @@ def resolve_request_seeds(requests: DataFrame, index: DataFrame) -> DataFrame:
     ).drop("_by_id", "_by_label", "_label")
 
 
-def recommend_for_seeds(index: DataFrame, seeds: DataFrame, k: int, dim: int = 6, query_k: str | None = None) -> DataFrame:
+def recommend_for_seeds(
+    index: DataFrame, seeds: DataFrame, k: int | None, dim: int = 6, query_k: str | None = None
+) -> DataFrame:
     """Nearest index rows of the seed's cluster for a table of distinct seed
     ids; returns ``seed_id, rank, id, Dist``."""
     queries = seeds.join(
@@ -114,12 +116,7 @@ def recommend_for_requests(requests: DataFrame, index: DataFrame, dim: int = 6)
         "k_eff", F.coalesce(F.col("k"), F.lit(DEFAULT_K))
     ).where(F.col("seed").isNotNull() & (F.col("k_eff") > 0))
     seeds = resolved.groupBy(F.col("seed").alias("seed_id")).agg(F.max("k_eff").cast("int").alias("seed_k"))
-    max_k = seeds.agg(F.max("seed_k")).first()[0]
-    if max_k is None:
-        return requests.sparkSession.createDataFrame(
-            [], "request_id bigint, rank int, id string, artists_song string, Dist double"
-        )
-    answers = recommend_for_seeds(index, seeds, int(max_k), dim, query_k="seed_k")
+    answers = recommend_for_seeds(index, seeds, None, dim, query_k="seed_k")
     labels = index.select("id", "artists_song")
     return (
         resolved.select("request_id", F.col("seed").alias("seed_id"), "k_eff")
