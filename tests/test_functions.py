@@ -87,3 +87,23 @@ def test_correlations_are_null_for_constant_features_and_single_rows(spark):
     assert got[("a", "c")] is None and got[("b", "c")] is None
     one = feature_correlations(df.limit(1), ["a", "b"]).collect()
     assert [r[2] for r in one] == [None]
+
+
+def test_scaling_divides_by_sample_deviation_and_zeroes_constants(spark):
+    from cadenza.operators.features import scale_features
+
+    df = spark.createDataFrame([("a", 1.0, 7.0), ("b", 2.0, 7.0), ("c", 3.0, 7.0)], "id string, x double, c double")
+    got = {r["id"]: r["features_scaled"] for r in scale_features(df, ["x", "c"]).collect()}
+    assert got == {"a": [1.0, 0.0], "b": [2.0, 0.0], "c": [3.0, 0.0]}
+
+
+@pytest.mark.parametrize(
+    "ratios,components,covered",
+    [([0.4, 0.3, 0.3], 2, 0.7), ([0.8, 0.2], 1, 0.8), ([0.5, 0.2, 0.2, 0.1], 2, 0.7)],
+)
+def test_choose_components_keeps_at_most_the_threshold(spark, ratios, components, covered):
+    from cadenza.operators.features import choose_components, variance_table
+
+    row = choose_components(variance_table(spark, ratios), 0.7).first()
+    assert row["components"] == components
+    assert row["covered"] == pytest.approx(covered)
