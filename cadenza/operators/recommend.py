@@ -6,12 +6,15 @@ the six-dimensional component space, ordered by distance and then id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cadenza.functions.vectors import euclidean
 from cadenza.operators.knn import knn_join
+from cadenza.sources.storage import checkpoint_root
 
 DEFAULT_K = 10
 DEFAULT_LABEL = "Marrowind Collective - Ember Tide"
@@ -112,9 +115,18 @@ def recommend_for_requests(requests: DataFrame, index: DataFrame, dim: int = 6)
     one search; the answers are then joined back to the requests.
     """
     firsts = first_arrivals(requests)
-    resolved = resolve_request_seeds(firsts, index).withColumn(
-        "k_eff", F.coalesce(F.col("k"), F.lit(DEFAULT_K))
-    ).where(F.col("seed").isNotNull() & (F.col("k_eff") > 0))
+    resolved = (
+        resolve_request_seeds(firsts, index)
+        .withColumn("k_eff", F.coalesce(F.col("k"), F.lit(DEFAULT_K)))
+        .where(F.col("seed").isNotNull() & (F.col("k_eff") > 0))
+        .select("request_id", "seed", "k_eff")
+    )
+    # Resolution joins every request against the whole index; it is used
+    # twice below, so it is written once to the shared checkpoint folder.
+    spark = requests.sparkSession
+    path = f"{checkpoint_root(spark)}/cadenza/scratch/requests-{uuid.uuid4().hex}"
+    resolved.write.parquet(path)
+    resolved = spark.read.parquet(path)
     seeds = resolved.groupBy(F.col("seed").alias("seed_id")).agg(F.max("k_eff").cast("int").alias("seed_k"))
     answers = recommend_for_seeds(index, seeds, None, dim, query_k="seed_k")
     labels = index.select("id", "artists_song")
