@@ -9,7 +9,7 @@ from cadenza.functions.text import (
     strip_double_quotes,
     track_label,
 )
-from cadenza.functions.vectors import component, dot, euclidean, squared_distance
+from cadenza.functions.vectors import component, dot, euclidean, squared_distance, to_vector
 
 __all__ = [
     "clean_artists",
@@ -25,5 +25,6 @@ __all__ = [
     "parse_list",
     "squared_distance",
     "strip_double_quotes",
+    "to_vector",
     "track_label",
 ]

@@ -8,6 +8,7 @@ functions, which also stay in the JVM.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +55,9 @@ def dot(a: Column | str, weights: list[float], dim: int | None = None) -> Column
 
 def to_double_array(c: Column | str) -> Column:
     return _col(c).cast("array<double>")
+
+
+def to_vector(c: Column | str) -> Column:
+    """An ``array<double>`` column as an MLlib dense vector, for estimators
+    and evaluators that take vectors."""
+    return array_to_vector(_col(c))

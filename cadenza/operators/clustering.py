@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cadenza.functions.vectors import squared_distance
+from cadenza.functions.vectors import squared_distance, to_vector
 
 
 def fit_kmeans(points: DataFrame, vector_col: str, k: int, seed: int, max_iter: int = 20) -> KMeansModel:
@@ -83,7 +82,7 @@ def silhouette(spark: SparkSession, points: DataFrame, vector_col: str, cluster_
     if populated < 2:
         return spark.createDataFrame([(None,)], schema)
     vec = points.select(
-        array_to_vector(F.col(vector_col)).alias("_features"), F.col(cluster_col).cast("double").alias("_cluster")
+        to_vector(vector_col).alias("_features"), F.col(cluster_col).cast("double").alias("_cluster")
     )
     evaluator = ClusteringEvaluator(
         featuresCol="_features", predictionCol="_cluster", metricName="silhouette", distanceMeasure="squaredEuclidean"

@@ -6,12 +6,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cadenza.functions.text import decade
+from cadenza.functions.vectors import to_vector
 from cadenza.operators import features as feat
 from cadenza.operators import recommend as rec
 from cadenza.operators.catalog import (
@@ -124,7 +124,7 @@ def sweep_k(spark: SparkSession, base_dir: str, ks: range = range(2, 6), seed: i
     """K-means for each k on the index coordinates: silhouette and cost of
     each fit, over one persisted input."""
     points = idx.load_index(spark, base_dir).table.select(
-        array_to_vector("pca_features").alias("v"), "pca_features"
+        to_vector("pca_features").alias("v"), "pca_features"
     )
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
