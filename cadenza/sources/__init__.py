@@ -1,0 +1 @@
+"""Reading, parsing, storing and upserting tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingest, answering, upserts and counts."""

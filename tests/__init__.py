@@ -1,0 +1 @@
+"""Tests of the catalog and recommender package."""
