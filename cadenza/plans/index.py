@@ -58,12 +58,21 @@ ASSIGNED = "assigned"
 
 @dataclass
 class TrackIndex:
-    """A stored index: the table and the fitted models behind it."""
+    """A stored index: the table and the fitted models behind it. The
+    projection model is loaded only when a job needs it (placing new tracks);
+    searches need just the table and the centres."""
 
     stored: DataFrame
-    projection: PipelineModel
     centres: list[list[float]]
     path: str
+    app_id: str
+
+    @property
+    def projection(self) -> PipelineModel:
+        key = (self.app_id, self.path)
+        if key not in _PROJECTIONS:
+            _PROJECTIONS[key] = PipelineModel.load(f"{self.path}/model/projection")
+        return _PROJECTIONS[key]
 
     @property
     def table(self) -> DataFrame:
@@ -174,25 +183,27 @@ def fit_index(
     spark.createDataFrame([(loc,)], "path string").coalesce(1).write.mode("overwrite").parquet(
         f"{root}/manifest"
     )
-    _MODELS[(spark.sparkContext.applicationId, loc)] = (projection, centres)
+    key = (spark.sparkContext.applicationId, loc)
+    _PROJECTIONS[key] = projection
+    _CENTRES[key] = centres
     return open_index(spark, loc)
 
 
-# Fitted models already loaded in this application, by index version. A
-# version folder is never rewritten, so its models can be reused.
-_MODELS: dict[tuple[str, str], tuple[PipelineModel, list[list[float]]]] = {}
+# Models and centres already loaded in this application, by index version.
+# A version folder is never rewritten, so they can be reused.
+_PROJECTIONS: dict[tuple[str, str], PipelineModel] = {}
+_CENTRES: dict[tuple[str, str], list[list[float]]] = {}
 
 
 def open_index(spark: SparkSession, loc: str) -> TrackIndex:
-    key = (spark.sparkContext.applicationId, loc)
-    if key not in _MODELS:
-        projection = PipelineModel.load(f"{loc}/model/projection")
+    app_id = spark.sparkContext.applicationId
+    key = (app_id, loc)
+    if key not in _CENTRES:
         centre_rows = spark.read.parquet(f"{loc}/model/centres").orderBy("cluster_pca").collect()
-        _MODELS[key] = (projection, [list(r["centre"]) for r in centre_rows])
-    projection, centres = _MODELS[key]
+        _CENTRES[key] = [list(r["centre"]) for r in centre_rows]
     stored = spark.read.parquet(f"{loc}/table").select(*INDEX_COLUMNS)
     stored = stored.withColumn("cluster_pca", F.col("cluster_pca").cast("int"))
-    return TrackIndex(stored=stored, projection=projection, centres=centres, path=loc)
+    return TrackIndex(stored=stored, centres=_CENTRES[key], path=loc, app_id=app_id)
 
 
 def load_index(spark: SparkSession, base_dir: str) -> TrackIndex:
