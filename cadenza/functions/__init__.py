@@ -9,14 +9,13 @@ from cadenza.functions.text import (
     strip_double_quotes,
     track_label,
 )
-from cadenza.functions.vectors import component, dot, euclidean, squared_distance, to_vector
+from cadenza.functions.vectors import component, euclidean, squared_distance, to_vector
 
 __all__ = [
     "clean_artists",
     "component",
     "cover_url",
     "decade",
-    "dot",
     "euclidean",
     "image_count",
     "is_json_object",

@@ -43,18 +43,6 @@ def component(v: Column | str, i: int) -> Column:
     return F.get(_col(v), i)
 
 
-def dot(a: Column | str, weights: list[float], dim: int | None = None) -> Column:
-    """Dot product of an array column with constant weights."""
-    a = _col(a)
-    n = len(weights) if dim is None else dim
-    total = a[0] * F.lit(float(weights[0]))
-    for i in range(1, n):
-        total = total + a[i] * F.lit(float(weights[i]))
-    return total
-
-
-def to_double_array(c: Column | str) -> Column:
-    return _col(c).cast("array<double>")
 
 
 def to_vector(c: Column | str) -> Column:

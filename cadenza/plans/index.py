@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import parse_list
+from cadenza.functions.vectors import component
 from cadenza.operators.catalog import index_rows
 from cadenza.operators.clustering import centres_table, fit_kmeans, with_nearest_centre
 from cadenza.operators.features import RECOMMENDER_FEATURES, project, projection_pipeline
@@ -114,8 +115,8 @@ def build_index_rows(
         "year",
         F.array(*[F.col(c).cast("double") for c in RECOMMENDER_FEATURES]).alias("features"),
         "pca_features",
-        F.col("pca_features")[0].alias("x"),
-        F.col("pca_features")[1].alias("y"),
+        component("pca_features", 0).alias("x"),
+        component("pca_features", 1).alias("y"),
         F.lit(origin).alias("origin"),
     )
     return with_nearest_centre(placed, "pca_features", centres, dim, "cluster_pca")
