@@ -43,3 +43,37 @@ def test_meta_stream_keeps_newest_usable_lookup_across_restarts(spark):
     everything = spark.createDataFrame(later + earlier, TRACK_META_SCHEMA)
     batch = newest_per_key(usable_lookups(everything), "id", ["fetched_at"])
     assert sorted(tuple(r) for r in batch.collect()) == sorted(tuple(r) for r in current_table(spark, table).collect())
+
+
+def test_ingest_stream_matches_batch_parse_across_restarts(spark):
+    from cadenza.sources import csv_lines
+    from cadenza.streaming.ingest import CATALOG_LINES_SCHEMA, ingested_rows, quarantined, start_catalog_ingest
+
+    header = ",".join(csv_lines.CATALOG_COLUMNS)
+    at = [datetime.datetime(2026, 4, d) for d in (1, 2)]
+    # Made-up delivery files: a header, good lines, a header repeated mid-file, junk.
+    first = [
+        ("f1.csv", 1, header, at[0]),
+        ("f1.csv", 2, "x1,N,['A'],2001,2001,0.5,0.5,0.5,0.5,0.5,-5,0.5,120,0.5,1,1,3,0,50", at[0]),
+        ("f1.csv", 3, header, at[0]),
+        ("f1.csv", 4, "x2,N,['A'],2001,abc,0.5,0.5,0.5,0.5,0.5,-5,0.5,120,0.5,1,1,3,0,50", at[0]),
+    ]
+    second = [
+        ("f2.csv", 1, header + "\r", at[1]),
+        ("f2.csv", 2, "x3,\"M, N\",['B'],1999,1999,0.1,0.2,0.3,0.4,0.5,-6,0.7,99,0.9,2.1e5,0,1,1,10\r", at[1]),
+        ("f2.csv", 3, "", at[1]),
+    ]
+    run = os.path.join(checkpoint_root(spark), "cadenza-test-stream", uuid.uuid4().hex)
+    landing, out, ckpt = f"{run}/landing", f"{run}/out", f"{run}/checkpoint"
+    spark.createDataFrame(first, CATALOG_LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk-0")
+    start_catalog_ingest(spark, landing, out, ckpt).awaitTermination()
+    spark.createDataFrame(second, CATALOG_LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/chunk-1")
+    start_catalog_ingest(spark, landing, out, ckpt).awaitTermination()
+    # Running again with nothing new changes nothing.
+    start_catalog_ingest(spark, landing, out, ckpt).awaitTermination()
+    parsed = csv_lines.parse_lines(spark.createDataFrame(first + second, CATALOG_LINES_SCHEMA))
+    want_rows = sorted(tuple(r) for r in csv_lines.good_rows(parsed).collect())
+    want_bad = sorted(tuple(r) for r in csv_lines.bad_lines(parsed).collect())
+    assert sorted(tuple(r) for r in ingested_rows(spark, out).collect()) == want_rows
+    assert sorted(tuple(r) for r in quarantined(spark, out).collect()) == want_bad
+    assert [r[2] for r in want_rows] == ["x1", "x3"] and len(want_bad) == 1
