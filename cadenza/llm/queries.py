@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontamination, exact_duplicates, near_duplicates, repeated_spans, sharding
+from cadenza.llm import (
+    decontamination,
+    exact_duplicates,
+    language,
+    near_duplicates,
+    quality,
+    repeated_spans,
+    sentence_pieces,
+    sharding,
+    toxicity,
+)
 from cadenza.sources.tables import read_table
 
 
@@ -34,3 +46,48 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents dealt to 24 shards of equal row counts."""
     return sharding.ring_shards(read_table(spark, base_dir, "documents"), shards=24)
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Marks a fixed share of the documents, by a checksum of their ids, as never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them."""
+    documents, held_out = read_table(spark, base_dir, "documents"), _held_out(3, 1)
+    found = language.languages(documents, language.fit_language(documents, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is a good text, learnt from three quarters of the labels."""
+    documents, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
+    held_out = _held_out(4, 2)
+    found = quality.quality_scores(documents, quality.fit_quality(documents, labels, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """The model learnt from four fifths of the labels."""
+    documents, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
+    return toxicity.fit_toxicity(documents, labels, ~_held_out(5, 0))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = toxicity.with_toxicity(documents, toxicity_model(spark, base_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return found.select("doc_id", _held_out(5, 0).alias("held_out"), "score", predicted)
+
+
+def encode(docs: DataFrame, tokenizer_dir: str | None = None, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Tokens of documents by a model file in ``tokenizer_dir``, or in the folder that the
+    environment variable TOKENIZER_DIR names."""
+    return sentence_pieces.encoded(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], model), best=2)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tokens of each document, and how close the second best segmentation comes."""
+    return encode(read_table(spark, base_dir, "documents"))
