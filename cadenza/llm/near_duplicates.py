@@ -87,6 +87,7 @@ def _signatures(size: int):
                 sets = list(shingle_sets(part.column(1), size))
                 some = [i for i, s in enumerate(sets) if len(s)]
                 band = (tokens.mix(bins([sets[i] for i in some])).reshape(-1, BANDS, ROWS) * weight).sum(2, np.uint64)
+                band = tokens.mix(band + np.arange(BANDS, dtype=np.uint64))
                 place = np.full(len(sets), -1)
                 place[some] = np.arange(len(some))
                 key = [s.tobytes() for s in sets]
@@ -211,15 +212,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     member = named.select("doc_id", "set_key").join(classes, "set_key")
     banded = (
         named.join(classes, (named.set_key == classes.set_key) & (named.doc_id == classes["first"]), "left_semi")
-        .select("doc_id", F.posexplode("bands").alias("band", "value"))
+        .select("doc_id", F.explode("bands").alias("band"))
     )
-    centre = banded.groupBy("band", "value").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
+    centre = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     candidates = stored(
-        banded.join(centre, ["band", "value"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+        banded.join(centre, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
     )
     wanted = candidates.select("a").union(candidates.select("b")).distinct()
+    # Those wanted grow with the documents, so they are never broadcast.
     sets = stored(
-        rows.join(wanted, rows.doc_id == wanted.a, "left_semi").mapInArrow(_full_sets(shingle), "id long, shingles array<long>")
+        rows.join(wanted.hint("merge"), rows.doc_id == wanted.a, "left_semi").mapInArrow(_full_sets(shingle), "id long, shingles array<long>")
     )
     common = F.size(F.array_intersect("s", "t"))
     links = stored(
