@@ -56,9 +56,12 @@ def parse_document(payload: Column | str) -> Column:
 def is_json_object(payload: Column | str) -> Column:
     """True when the payload is a syntactically valid JSON object."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    trimmed = F.trim(p)
-    # json_object_keys returns NULL for invalid JSON and for non-objects.
-    return trimmed.startswith("{") & F.json_object_keys(p).isNotNull()
+    trimmed = F.regexp_replace(p, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    # json_object_keys returns NULL for invalid JSON and for non-objects, but passes over
+    # text after the object; as the only element of an array the object must stand alone.
+    alone = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
+    whole = trimmed.startswith("{") & trimmed.endswith("}") & alone
+    return F.coalesce(whole, F.lit(False)) & F.json_object_keys(trimmed).isNotNull()
 
 
 def cover_url(doc: Column) -> Column:

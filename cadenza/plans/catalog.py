@@ -11,6 +11,8 @@ job beside them returns; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cadenza.operators import catalog as cat
 from cadenza.operators import profiling, quality
 from cadenza.operators.features import RECOMMENDER_FEATURES
 from cadenza.sources.storage import store_path
-from cadenza.sources.tables import read_table, write_parquet
+from cadenza.sources.tables import read_exact_csv, read_table, write_exact_csv, write_parquet
 
 
 def tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,3 +240,11 @@ VALIDATE_CATALOG_SQL = " UNION ALL ".join(
         "FROM (SELECT count(*) OVER (PARTITION BY id) AS _n FROM tracks)"
     ]
 )
+
+
+def catalog_csv_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog as other systems get it: written as CSV files and read back without loss."""
+    tracks = read_table(spark, base_dir, "tracks")
+    path = store_path(spark, base_dir, "csv_exchange", uuid.uuid4().hex)
+    write_exact_csv(tracks, path)
+    return read_exact_csv(spark, path, tracks.schema)

@@ -8,7 +8,7 @@ from cadenza.operators import metadata as md
 from cadenza.plans.catalog import current_catalog, current_catalog_sql
 from cadenza.sources.storage import store_path
 from cadenza.sources.tables import read_table
-from cadenza.sources.upsert import upsert
+from cadenza.sources.upsert import newest_per_key, upsert
 
 _DECADE = "CAST(year - ((year % 10) + 10) % 10 AS VARCHAR) || 's'"
 
@@ -40,8 +40,8 @@ WHERE rn = 1
 
 
 def current_meta(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored metadata table, merged from the log first if needed."""
-    return merge_track_meta(spark, base_dir)
+    """The newest usable lookup of every id, straight from the log; stores nothing."""
+    return newest_per_key(md.usable_lookups(read_table(spark, base_dir, "track_meta")), "id", ["fetched_at"])
 
 
 def enrich_tracks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cadenza.functions.times import utc_day, utc_hour
 from cadenza.functions.text import decade
 from cadenza.functions.vectors import to_vector
 from cadenza.operators import features as feat
@@ -53,8 +55,13 @@ def choose_components(spark: SparkSession, base_dir: str, threshold: float = 0.7
 
 
 def project_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Six component coordinates per index row, from the stored fit."""
-    return idx.load_index(spark, base_dir).table.select("id", "pca_features")
+    """Six component coordinates per track of the current catalog, from a fit on its rows."""
+    return _projected(_index_rows(spark, base_dir)).select("id", "pca_features")
+
+
+def _projected(rows: DataFrame) -> DataFrame:
+    model = feat.projection_pipeline(feat.RECOMMENDER_FEATURES, idx.COMPONENTS).fit(rows)
+    return model.transform(rows).select("id", "artists_song", vector_to_array("pca_vector").alias("pca_features"))
 
 
 # ---------------------------------------------------------------- the index
@@ -236,7 +243,7 @@ def request_resolution_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _index_rows(spark, base_dir)
     firsts = rec.first_arrivals(read_table(spark, base_dir, "seed_requests"))
     resolved = rec.resolve_request_seeds(firsts, rows)
-    return resolved.groupBy(F.to_date("requested_at").alias("day")).agg(
+    return resolved.groupBy(utc_day("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("how") == "id").alias("by_id"),
         F.count_if(F.col("how") == "label").alias("by_label"),
@@ -336,8 +343,8 @@ def _request_seeds(spark: SparkSession, base_dir: str, index_table: DataFrame) -
 
 
 def nearest_tracks_exact(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
-    """Each requested seed's k nearest tracks over the whole index."""
-    table = idx.load_index(spark, base_dir).table
+    """Each requested seed's k nearest tracks over the whole current catalog."""
+    table = _projected(_index_rows(spark, base_dir))
     seeds = _request_seeds(spark, base_dir, table)
     queries = seeds.join(
         table.select(F.col("id").alias("seed_id"), F.col("pca_features").alias("qvec")), "seed_id"
@@ -348,12 +355,12 @@ def nearest_tracks_exact(spark: SparkSession, base_dir: str, k: int = rec.DEFAUL
 
 
 def approx_similar_tracks(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
-    """Ten nearest other tracks of every index row over the whole index.
+    """Ten nearest other tracks of every track of the current catalog.
 
     Served by the exact grid join, so the recall bound holds with room to
     spare; distances are exact.
     """
-    table = idx.load_index(spark, base_dir).table
+    table = _projected(_index_rows(spark, base_dir))
     queries = table.select(F.col("id").alias("qid"), F.col("pca_features").alias("qvec"))
     cands = table.select("id", F.col("pca_features").alias("vec"))
     found = knn_join(queries, cands, k, idx.COMPONENTS, exclude_self=True)
@@ -435,7 +442,7 @@ def request_latency_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     delay = F.unix_micros("received_at") / 1e6 - F.unix_micros("requested_at") / 1e6
     return (
         firsts.withColumn("delay_s", delay)
-        .groupBy(F.date_trunc("hour", "requested_at").alias("hour"))
+        .groupBy(utc_hour("requested_at").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.avg("delay_s").alias("mean_delay_s"),

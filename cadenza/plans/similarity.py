@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import is_nan, strip_double_quotes
 from cadenza.operators.knn import knn_join
+from cadenza.plans.analytics import genre_feature_profile
 from cadenza.plans.catalog import nan_sql
 from cadenza.sources.tables import read_table
 
@@ -79,6 +80,21 @@ def similar_genres(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return found.select(F.col("qid").alias("genre"), "rank", F.col("id").alias("neighbour"), "dist")
 
 
+def genre_similarity_from_tracks(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k nearest genres of every genre by the mean sound of the catalog's own tracks, and the
+    place each has in the provider's view (NULL where the provider's file lacks either genre)."""
+    own = _complete(genre_feature_profile(spark, base_dir))
+    near = nearest_by_sound(scaled_vectors(own, "genre"), k)
+    # The provider's list of genres is short and fixed, so all its places are worked out.
+    stats = _complete(read_table(spark, base_dir, "genre_stats"))
+    places = nearest_by_sound(scaled_vectors(stats, "genres"), max(1, stats.count())).select(
+        "qid", "id", F.col("rank").alias("provider_rank")
+    )
+    return near.join(places, ["qid", "id"], "left").select(
+        F.col("qid").alias("genre"), "rank", F.col("id").alias("neighbour"), "dist", "provider_rank"
+    )
+
+
 def _complete_sql(table: str) -> str:
     return f"SELECT * FROM {table} WHERE " + " AND ".join(
         f"{c} IS NOT NULL AND NOT {nan_sql(c)}" for c in SOUND_FEATURES

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -49,3 +52,35 @@ def read_csv(
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write a table of plain columns as CSV files that ``read_exact_csv`` restores exactly.
+
+    A NULL is an empty field and an empty text a quoted one. Times are written as
+    microseconds since 1970, so no time zone takes part.
+    """
+    times = {c: F.unix_micros(c) for c, kind in df.dtypes if kind == "timestamp"}
+    writer = df.withColumns(times).write.options(**_EXACT_CSV, emptyValue='""')
+    writer.csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_exact_csv`` wrote, with its schema."""
+    times = [f.name for f in schema if f.dataType.typeName() == "timestamp"]
+    written = StructType([StructField(f.name, LongType() if f.name in times else f.dataType) for f in schema])
+    # The reader takes empty texts for NULL, so they come back as a mark that no text has.
+    mark = uuid.uuid4().hex
+    rows = spark.read.schema(written).options(**_EXACT_CSV, emptyValue=mark, multiLine=True, mode="FAILFAST").csv(path)
+    texts = [f.name for f in schema if f.dataType.typeName() == "string"]
+    return rows.withColumns(
+        {c: F.timestamp_micros(c) for c in times} | {c: F.when(F.col(c) == mark, "").otherwise(F.col(c)) for c in texts}
+    )
+
+
+_EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}

@@ -1,35 +1,17 @@
 """Keyed upserts into a stored Parquet table, without a table format.
 
-The table is hash-partitioned on its key into bucket folders, as many as
-its first load calls for. An upsert reads only the buckets its new rows fall in (the bucket
-filter prunes the rest), keeps the newest version of every key, stages the
-merged buckets in a fresh folder and then replaces just those bucket folders
-(dynamic partition overwrite). Applying the same rows twice gives the same
-table, so a replayed batch is harmless.
+The stored table only grows: an upsert appends its rows, and a read keeps the newest
+version of every key. Nothing stored is ever replaced or removed, so a write that stops
+half way loses no row, applying it again completes it, and a result that was handed out
+can still be read after later upserts.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.sources.storage import checkpoint_root
-
-BUCKET = "_bucket"
-# Rows a bucket of a new table is sized for, and the fewest buckets.
-ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 16
-# Sibling folder holding a table's settings (its bucket count).
-SETTINGS_SUFFIX = "_settings"
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -47,57 +29,22 @@ def newest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in rows.columns if c != key]).select(*rows.columns)
 
 
-def _bucket_count(spark: SparkSession, path: str, fresh_rows: int, rows_per_bucket: int) -> int:
-    """Buckets of the table at ``path``: read from its settings table, or,
-    for a new table, sized so a bucket holds about ``rows_per_bucket`` rows
-    (at least MIN_BUCKETS) and recorded there."""
-    settings = f"{path}{SETTINGS_SUFFIX}"
-    if table_exists(spark, settings):
-        return int(spark.read.parquet(settings).first()["buckets"])
-    if table_exists(spark, path):
-        # A table stored without its settings keeps the buckets it has.
-        buckets = int(spark.read.parquet(path).agg(F.max(BUCKET)).first()[0]) + 1
-    else:
-        buckets = max(MIN_BUCKETS, math.ceil(fresh_rows / rows_per_bucket))
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(settings)
-    return buckets
+def current_rows(spark: SparkSession, path: str, key: str, order: list[str]) -> DataFrame:
+    """The newest version of every key in the table at ``path``."""
+    return newest_per_key(spark.read.parquet(path), key, order)
 
 
 def upsert(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key: str,
-    order: list[str],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    spark: SparkSession, updates: DataFrame, path: str, key: str, order: list[str], compare: bool = True
 ) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``: per key, the row that is
-    greatest by ``order`` wins, whether stored or new. Returns a scan of the
-    stored table (without the bucket column).
+    """Merge ``updates`` into the table at ``path``: per key, the row that is greatest by
+    ``order`` wins, whether stored or new. Returns the table's current rows.
 
-    The bucket count is fixed when the table is created, sized from the
-    first load, so later small batches touch and rewrite few buckets.
+    With ``compare``, rows that are stored already aren't stored again, so a repeated load
+    leaves the table as it is. Without it, a small batch is appended unread.
     """
-    cols = updates.columns
-    staging = f"{checkpoint_root(spark)}/cadenza/scratch/upsert-{uuid.uuid4().hex}"
-    newest_per_key(updates, key, order).write.parquet(f"{staging}/updates")
-    fresh = spark.read.parquet(f"{staging}/updates")
-    buckets = _bucket_count(spark, path, fresh.count(), rows_per_bucket)
-    fresh = fresh.withColumn(BUCKET, bucket_of(key, buckets))
-    if table_exists(spark, path):
-        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-        merged = newest_per_key(stored.unionByName(fresh), key, order).withColumn(
-            BUCKET, bucket_of(key, buckets)
-        )
-        merged.write.parquet(f"{staging}/merged")
-        (
-            spark.read.parquet(f"{staging}/merged")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    else:
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    fresh = newest_per_key(updates, key, order)
+    if compare and table_exists(spark, path):
+        fresh = fresh.subtract(spark.read.parquet(path).select(*fresh.columns))
+    fresh.write.mode("append").parquet(path)
+    return current_rows(spark, path, key, order).select(*updates.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cadenza.functions.times import utc_hour
 from cadenza.operators import recommend as rec
 from cadenza.sources.upsert import table_exists
 from cadenza.streaming.common import earlier_epochs, epoch_path, read_landing, run_batches
@@ -25,7 +26,7 @@ def hourly_counts(requests: DataFrame, index_rows: DataFrame) -> DataFrame:
     are left out. ``requests`` must hold one row per request id."""
     resolved = rec.resolve_request_seeds(requests, index_rows).where(F.col("seed").isNotNull())
     return resolved.groupBy(
-        F.date_trunc("hour", "requested_at").alias("window_start"), F.col("seed").alias("id")
+        utc_hour("requested_at").alias("window_start"), F.col("seed").alias("id")
     ).agg(F.count_distinct("request_id").alias("requests"))
 
 

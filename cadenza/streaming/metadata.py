@@ -1,9 +1,9 @@
 """Keeping the metadata table current as lookups stream in.
 
 Each micro-batch keeps the usable lookups, reduces them to the newest per
-track id and upserts them into the bucketed metadata table. The upsert keeps
-whichever version is newer, stored or arriving, so lookups may arrive in any
-order, and replaying a batch changes nothing.
+track id and upserts them into the metadata table. A batch is appended
+without reading the table, and reading keeps the newest version, so lookups may
+arrive in any order, and replaying a batch changes no result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from cadenza.operators.metadata import META_COLUMNS, usable_lookups
-from cadenza.sources.upsert import table_exists, upsert
+from cadenza.sources.upsert import current_rows, table_exists, upsert
 from cadenza.streaming.common import read_landing, run_batches
 
 TRACK_META_SCHEMA = StructType(
@@ -38,7 +38,7 @@ def start_meta_upserts(
         usable = usable_lookups(batch)
         if usable.limit(1).count() == 0:
             return
-        upsert(batch.sparkSession, usable, table_dir, "id", ["fetched_at"])
+        upsert(batch.sparkSession, usable, table_dir, "id", ["fetched_at"], compare=False)
 
     stream = read_landing(spark, landing_dir, TRACK_META_SCHEMA, files_per_batch)
     return run_batches(stream, handle, checkpoint_dir, available_now)
@@ -49,4 +49,4 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "id string, fetched_at timestamp, name string, album_name string, image_count int, cover_url string"
         )
-    return spark.read.parquet(table_dir).select(*META_COLUMNS)
+    return current_rows(spark, table_dir, "id", ["fetched_at"]).select(*META_COLUMNS)

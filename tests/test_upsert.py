@@ -1,4 +1,4 @@
-"""Keyed upserts into a bucketed Parquet table."""
+"""Keyed upserts into a stored Parquet table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ import os
 import uuid
 
 from cadenza.sources.storage import checkpoint_root
-from cadenza.sources.upsert import SETTINGS_SUFFIX, upsert
+from cadenza.sources.upsert import upsert
+
+T = [datetime.datetime(2026, 1, d) for d in (1, 2, 3)]
+SCHEMA = "id string, at timestamp, v string"
+EARLY = [("a", T[0], "a1"), ("b", T[1], "b2"), ("c", T[0], "c1")]
+LATE = [("a", T[2], "a3"), ("b", T[0], "b1"), ("d", T[0], "d1")]
+WANT = [("a", T[2], "a3"), ("b", T[1], "b2"), ("c", T[0], "c1"), ("d", T[0], "d1")]
 
 
 def fresh_path(spark):
@@ -19,17 +25,26 @@ def rows(df):
 
 
 def test_newest_version_wins_in_any_order(spark):
-    t = [datetime.datetime(2026, 1, d) for d in (1, 2, 3)]
-    schema = "id string, at timestamp, v string"
-    early = spark.createDataFrame([("a", t[0], "a1"), ("b", t[1], "b2"), ("c", t[0], "c1")], schema)
-    late = spark.createDataFrame([("a", t[2], "a3"), ("b", t[0], "b1"), ("d", t[0], "d1")], schema)
-    want = [("a", t[2], "a3"), ("b", t[1], "b2"), ("c", t[0], "c1"), ("d", t[0], "d1")]
-    p1, p2 = fresh_path(spark), fresh_path(spark)
-    upsert(spark, early, p1, "id", ["at"], rows_per_bucket=2)
-    assert rows(upsert(spark, late, p1, "id", ["at"], rows_per_bucket=2)) == want
-    upsert(spark, late, p2, "id", ["at"])
-    assert rows(upsert(spark, early, p2, "id", ["at"])) == want
-    again = upsert(spark, late, p1, "id", ["at"], rows_per_bucket=100)
-    assert rows(again) == want
-    buckets = spark.read.parquet(p1 + SETTINGS_SUFFIX).first()["buckets"]
-    assert buckets >= 16
+    early, late = spark.createDataFrame(EARLY, SCHEMA), spark.createDataFrame(LATE, SCHEMA)
+    for first, second in ((early, late), (late, early)):
+        path = fresh_path(spark)
+        upsert(spark, first, path, "id", ["at"])
+        assert rows(upsert(spark, second, path, "id", ["at"])) == WANT
+        stored = spark.read.parquet(path).count()
+        assert rows(upsert(spark, second, path, "id", ["at"])) == WANT
+        assert spark.read.parquet(path).count() == stored
+
+
+def test_a_result_stays_readable_after_later_upserts(spark):
+    path = fresh_path(spark)
+    first = upsert(spark, spark.createDataFrame(EARLY, SCHEMA), path, "id", ["at"])
+    upsert(spark, spark.createDataFrame(LATE, SCHEMA), path, "id", ["at"])
+    assert rows(first) == EARLY
+
+
+def test_a_write_that_stopped_half_way_is_completed_by_repeating_it(spark):
+    path = fresh_path(spark)
+    upsert(spark, spark.createDataFrame(EARLY, SCHEMA), path, "id", ["at"])
+    # Only one row of the later load had arrived when the write stopped.
+    spark.createDataFrame(LATE[:1], SCHEMA).write.mode("append").parquet(path)
+    assert rows(upsert(spark, spark.createDataFrame(LATE, SCHEMA), path, "id", ["at"])) == WANT
