@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 # Distinct words whose segmentations a task remembers. When there are so many new ones, those
 # that weren't met since the last time are forgotten.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 # Longer words are searched each time.
 REMEMBERED_LENGTH = 40
