@@ -7,28 +7,41 @@ as its estimate of what is still to come; the estimate is exact, so paths come o
 order of their scores and no path is followed in vain.
 
 No piece continues over the beginning of a word, so the lattice of a text is a chain of
-word lattices. Each distinct word is searched once, and the best segmentations of the text
-are put together from those of its words.
+word lattices. Forward and backward Viterbi passes over many distinct words at once give the
+best segmentation of each and how much its second best loses. The n best segmentations of a
+text differ from the first in the n - 1 words only that lose least, so only these are searched.
 """
 
 from __future__ import annotations
 
+import gc
 import heapq
 import re
 from collections.abc import Iterator
 from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-# Distinct words whose segmentations a task remembers. When there are so many new ones, those
-# that weren't met since the last time are forgotten.
+# Distinct words that a task remembers. When there are so many new ones, those that weren't met
+# since the last time are forgotten.
 REMEMBERED = 100_000
+# Longer words are searched one by one.
+LONGEST_TOGETHER = 40
+# Words whose lattices are held at once, and characters of the texts encoded at once.
+WORDS_TOGETHER = 4096
+CHARS_TOGETHER = 1 << 20
 
-# Longer words are searched each time.
-REMEMBERED_LENGTH = 40
+_BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def _named(name: np.ndarray | np.uint64, char: np.ndarray) -> np.ndarray:
+    """The 64-bit names of strings, given the names of all but their last characters."""
+    name = (name ^ (char + np.uint64(1)) * _SPREAD) * _BASE
+    return name ^ (name >> np.uint64(29))
 
 
 class Pieces:
@@ -43,7 +56,7 @@ class Pieces:
         value = {i: bytes([b]) for b, i in self.byte.items()}
         self.raw = [value.get(i) or p.encode() for i, p in enumerate(self.text)]
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in range(len(self.text))]
-        self.pieces = {p: (self.score[i], i) for i, p in enumerate(self.text) if not special[i]}
+        self.pieces = {p: (self.score[i], (i,)) for i, p in enumerate(self.text) if not special[i]}
         # Every beginning of a piece, with the piece itself where there is one.
         self.begun = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
         # A character without a piece is spelled in bytes, which any path of pieces beats.
@@ -54,80 +67,183 @@ class Pieces:
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in inside))
         joined = any(SPACE in p.lstrip(SPACE) for p in inside)
         self.parts = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
+        self.longest = max(map(len, self.pieces), default=1)
+        names = np.zeros(len(self.pieces), np.uint64)
+        for size in range(1, self.longest + 1):
+            own = [i for i, p in enumerate(self.pieces) if len(p) == size]
+            chars = self._characters([p for p in self.pieces if len(p) == size], size)
+            names[own] = self._names(chars)
+        order = np.argsort(names)
+        self.names = names[order]
+        self.named = np.array([(s, i[0]) for s, i in self.pieces.values()], "f8, i8")[order]
+        # Whether a piece's name begins with these 20 bits; rules out most other strings.
+        self.begins = np.zeros(1 << 20, bool)
+        self.begins[names >> np.uint64(44)] = True
         self.known: dict[str, tuple] = {}
         self.before: dict[str, tuple] = {}
 
+    @staticmethod
+    def _characters(words: list[str], size: int) -> np.ndarray:
+        """The characters of words of one length; a row for each place."""
+        data = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        return np.ascontiguousarray(data.reshape(-1, size).T).astype(np.uint64)
+
+    @staticmethod
+    def _names(chars: np.ndarray) -> np.ndarray:
+        name = np.zeros(chars.shape[1], np.uint64)
+        for char in chars:
+            name = _named(name, char)
+        return name
+
     def _spelled(self, char: str) -> tuple[int, ...]:
         return tuple(self.byte.get(b, self.unknown) for b in char.encode())
 
     def segmentations(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``best`` paths of a word's lattice with their scores, best first."""
-        size, pieces, begun = len(word), self.pieces, self.begun
+        size, begun = len(word), self.begun
         forward = [0.0] + [float("-inf")] * size
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        back: list[tuple | None] = [None] * (size + 1)
+        into: list[list[tuple]] = [[] for _ in range(size + 1)]
         for start in range(size):
             base = forward[start]
+            if word[start] not in self.pieces:
+                spelled = start, self.spelling, self._spelled(word[start])
+                into[start + 1].append(spelled)
+                if base + self.spelling > forward[start + 1]:
+                    forward[start + 1], back[start + 1] = base + self.spelling, spelled
             for end in range(start + 1, size + 1):
                 found = begun.get(word[start:end], 0)
                 if found:
-                    into[end].append((start, found[0], (found[1],)))
+                    edge = start, *found
+                    into[end].append(edge)
                     if base + found[0] > forward[end]:
-                        forward[end] = base + found[0]
+                        forward[end], back[end] = base + found[0], edge
                 elif found == 0:
                     break
-            if word[start] not in pieces:
-                into[start + 1].append((start, self.spelling, self._spelled(word[start])))
-                forward[start + 1] = max(forward[start + 1], base + self.spelling)
-        out, order = [], count()
-        agenda = [(-forward[size], next(order), size, 0.0, None)]
-        while agenda and len(out) < self.best:
-            total, _, at, behind, path = heapq.heappop(agenda)
-            if at == 0:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                out.append((-total, tuple(ids)))
-                continue
-            for start, score, piece in into[at]:
-                # Score of the way back so far, plus the exact best score of the rest.
-                way = behind + score
-                heapq.heappush(agenda, (-(way + forward[start]), next(order), start, way, (piece, path)))
+        # Best total first; each entry is a way from the end back to ``at``. As the estimate is
+        # exact, the best continuation of the way taken is always next: it is followed without
+        # a detour over the agenda, which gets the other continuations only.
+        out: list[tuple[float, tuple[int, ...]]] = []
+        order = count()
+        agenda = [(-forward[size], next(order), size, 0.0, ())]
+        while agenda:
+            total, _, at, behind, ids = heapq.heappop(agenda)
+            last = len(out) == self.best - 1
+            while at:
+                best = back[at]
+                if not last:
+                    for edge in into[at]:
+                        if edge is not best:
+                            start, score, piece = edge
+                            way = behind + score
+                            heapq.heappush(agenda, (-(way + forward[start]), next(order), start, way, piece + ids))
+                at, score, piece = best
+                behind += score
+                ids = piece + ids
+            out.append((-total, ids))
+            if last:
+                break
         return out
 
-    def _word(self, word: str) -> tuple:
-        """Ids and score of the best segmentation, what the second best loses, and all of them."""
-        found = self.before.get(word)
-        if found is None:
-            ways = self.segmentations(word)
-            found = ways[0][1], ways[0][0], ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"), ways
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED:
-                self.before, self.known = self.known, {}
-            self.known[word] = found
-        return found
+    def _search(self, words: list[str], size: int) -> Iterator[tuple[tuple[int, ...], float, float]]:
+        """For words of one length: ids and score of the best path, and what the second best loses."""
+        chars, n = self._characters(words, size), len(words)
+        score, piece = np.full((size, size + 1, n), -np.inf), np.zeros((size, size + 1, n), np.int64)
+        for start in range(size):
+            name = np.zeros(n, np.uint64)
+            for end in range(start + 1, min(size, start + self.longest) + 1):
+                name = _named(name, chars[end - 1])
+                row = np.flatnonzero(self.begins[name >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.names, name[row]), len(self.names) - 1)
+                same = self.names[at] == name[row]
+                row, found = row[same], self.named[at[same]]
+                score[start, end, row], piece[start, end, row] = found["f0"], found["f1"]
+            # Spelled characters are noted as negative numbers.
+            row = np.flatnonzero(np.isneginf(score[start, start + 1]))
+            score[start, start + 1, row] = self.spelling
+            piece[start, start + 1, row] = -1 - chars[start, row].astype(np.int64)
+        forward, backward = np.zeros((size + 1, n)), np.zeros((size + 1, n))
+        back = np.zeros((size + 1, n), np.int64)
+        for end in range(1, size + 1):
+            ways = forward[:end] + score[:end, end]
+            back[end] = ways.argmax(0)
+            forward[end] = ways.max(0)
+        for start in range(size - 1, -1, -1):
+            backward[start] = (score[start, start + 1 :] + backward[start + 1 :]).max(0)
+        # The second best path has an edge that the best one lacks.
+        second, every = np.full(n, -np.inf), np.arange(n)
+        ids, used, at = np.zeros((n, size), np.int64), np.zeros((n, size), bool), np.full(n, size)
+        for end in range(size, 0, -1):
+            ways = forward[:end] + score[:end, end] + backward[end]
+            own = at == end
+            ways[back[end, own], every[own]] = -np.inf
+            np.maximum(second, ways.max(0), out=second)
+            used[:, end - 1] = own
+            ids[own, end - 1] = piece[back[end, own], end, every[own]]
+            at[own] = back[end, own]
+        flat, stop = ids[used].tolist(), np.cumsum(used.sum(1)).tolist()
+        spelled, begin = (ids < 0).any(1).tolist(), 0
+        for i, (total, loss) in enumerate(zip(forward[size].tolist(), (forward[size] - second).tolist())):
+            path = tuple(flat[begin : stop[i]])
+            if spelled[i]:
+                path = tuple(chain.from_iterable((p,) if p >= 0 else self._spelled(chr(-1 - p)) for p in path))
+            yield path, total, max(loss, 0.0)
+            begin = stop[i]
+
+    def _meet(self, words: set[str]) -> None:
+        """Makes sure that the given words are known."""
+        if len(self.known) >= REMEMBERED:
+            self.before, self.known = self.known, {}
+        known, before = self.known, self.before
+        by_size: dict[int, list[str]] = {}
+        for word in words - known.keys():
+            if word in before:
+                known[word] = before[word]
+            elif len(word) <= LONGEST_TOGETHER:
+                by_size.setdefault(len(word), []).append(word)
+            else:
+                ways = self.segmentations(word)
+                known[word] = ways[0][1], ways[0][0], ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf")
+        for size, own in by_size.items():
+            for at in range(0, len(own), WORDS_TOGETHER):
+                part = own[at : at + WORDS_TOGETHER]
+                known.update(zip(part, self._search(part, size)))
+
+    def encode_all(self, texts: list[str]) -> Iterator[list[tuple[float, list[int]]]]:
+        """The ``best`` segmentations of each text as ``(score, ids)``, best first."""
+        at = 0
+        while at < len(texts):
+            parts, size = [], 0
+            while at < len(texts) and size < CHARS_TOGETHER:
+                parts.append(self.parts.findall(SPACE + texts[at].replace(" ", SPACE)) if texts[at] else [])
+                size += len(texts[at])
+                at += 1
+            self._meet(set(chain.from_iterable(parts)))
+            yield from map(self._joined, parts)
+            for word in [w for w in self.known if len(w) > LONGEST_TOGETHER]:
+                del self.known[word]
 
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
-        """The ``best`` segmentations of a text as ``(score, ids)``, best first."""
-        if not text:
+        return next(self.encode_all([text]))
+
+    def _joined(self, words: list[str]) -> list[tuple[float, list[int]]]:
+        """The best segmentations of a text, from those of its words."""
+        if not words:
             return [(0.0, [])]
-        known, words = self.known, self.parts.findall(SPACE + text.replace(" ", SPACE))
-        found = [known.get(w) or self._word(w) for w in words]
-        ids, scores, losses, ways = zip(*found)
+        ids, scores, losses = zip(*map(self.known.__getitem__, words))
         score, first = sum(scores), list(chain.from_iterable(ids))
-        # The n best differ from the first in those n - 1 words only that lose least.
-        out: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        out: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
         for k in heapq.nsmallest(self.best - 1, range(len(losses)), key=losses.__getitem__):
-            mixed = [(lost + scores[k] - s, {**other, k: j}) for lost, other in out for j, (s, _) in enumerate(ways[k])]
+            ways = self.segmentations(words[k])
+            mixed = [(lost + ways[0][0] - s, {**other, k: way}) for lost, other in out for s, way in ways]
             out = heapq.nsmallest(self.best, mixed, key=lambda m: m[0])
-        result = []
-        for lost, other in out:
-            path, at, upto = [], 0, 0
-            for k in sorted(k for k, j in other.items() if j):
-                at += sum(map(len, ids[upto:k]))
-                path += first[at - sum(map(len, ids[upto:k])) : at] + list(ways[k][other[k]][1])
-                at, upto = at + len(ids[k]), k + 1
-            result.append((score - lost, path + first[at:]))
+        result = [(score, first)]
+        for lost, other in out[1:]:
+            path = first.copy()
+            for k in sorted(other, reverse=True):
+                at = sum(map(len, ids[:k]))
+                path[at : at + len(ids[k])] = other[k]
+            result.append((score - lost, path))
         return result
 
     def decode(self, ids: list[int]) -> str:
@@ -140,29 +256,37 @@ def encoded(docs: DataFrame, model_file: str, best: int = 2) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; returns for each row ``doc_id, tokens`` (ids of the best
     segmentation), ``n_tokens, score``, ``margins`` (how much worse each next segmentation is,
-    up to ``best`` in all) and ``restored``, whether decoding the tokens gives the text back. A null or empty text has no tokens. The character U+2581 stands for a space in the
-    model, so a text that holds one comes back with a space and isn't ``restored``.
+    up to ``best`` in all) and ``restored``, whether decoding the tokens gives the text back. A null or
+    empty text has no tokens. The character U+2581 stands for a space in the model, so a text
+    that holds one comes back with a space and isn't ``restored``.
     """
     content = open(model_file, "rb").read()
 
+    def tokens(part: pa.RecordBatch, pieces: Pieces) -> pa.RecordBatch:
+        texts = [t or "" for t in part.column(1).to_pylist()]
+        found = list(pieces.encode_all(texts))
+        return pa.RecordBatch.from_arrays(
+            [
+                part.column(0),
+                pa.array([f[0][1] for f in found], pa.list_(pa.int32())),
+                pa.array([len(f[0][1]) for f in found], pa.int64()),
+                pa.array([f[0][0] for f in found], pa.float64()),
+                pa.array([[f[0][0] - s for s, _ in f[1:]] for f in found], pa.list_(pa.float64())),
+                pa.array([pieces.decode(f[0][1]) == t for f, t in zip(found, texts)]),
+            ],
+            ["doc_id", "tokens", "n_tokens", "score", "margins", "restored"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(content, best)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                found = [pieces.encode(t) for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array([f[0][1] for f in found], pa.list_(pa.int32())),
-                        pa.array([len(f[0][1]) for f in found], pa.int64()),
-                        pa.array([f[0][0] for f in found], pa.float64()),
-                        pa.array([[f[0][0] - s for s, _ in f[1:]] for f in found], pa.list_(pa.float64())),
-                        pa.array([pieces.decode(f[0][1]) == t for f, t in zip(found, texts)]),
-                    ],
-                    ["doc_id", "tokens", "n_tokens", "score", "margins", "restored"],
-                )
+        # Encoding makes many small objects but no cycles, so looking for cycles only costs time.
+        gc.disable()
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    yield tokens(batch.slice(at, 500), pieces)
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(
         run,

@@ -178,6 +178,14 @@ def test_segmentations_are_the_best_paths():
         assert len({tuple(ids) for _, ids in got}) == len(got)
         assert all(pieces.decode(ids) == text for _, ids in got)
 
+    # Words searched together and one by one have the same best paths.
+    words = [SPACE + w for w in ("hello", "antidisestablish", "漢龘", "é1x", "ththerer", "q")]
+    pieces._meet(set(words))
+    for word in words:
+        ways, (ids, score, loss) = pieces.segmentations(word), pieces.known[word]
+        assert (ids, score) == (ways[0][1], pytest.approx(ways[0][0]))
+        assert loss == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"))
+
 
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(2)
