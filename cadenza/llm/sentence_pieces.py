@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 # Distinct words that a task remembers. When there are so many new ones, those that weren't met
 # since the last time are forgotten.
-REMEMBERED = 100_000
+REMEMBERED = 300_000
 # Longer words are searched one by one.
 LONGEST_TOGETHER = 40
 # Words whose lattices are held at once, and characters of the texts encoded at once.
