@@ -80,11 +80,6 @@ class TrackIndex:
         """The rows the fit indexed."""
         return self.stored.where(F.col("origin") == FITTED)
 
-    @property
-    def serving(self) -> DataFrame:
-        """Every stored row, including tracks placed after the fit."""
-        return self.stored
-
     @property
     def dim(self) -> int:
         return len(self.centres[0])

@@ -164,7 +164,8 @@ def assign_new_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
     New tracks are the good delivery lines whose id the catalog lacks, one
     per id (latest arrival, then the larger line number), complete in every
-    field. Appending skips ids already stored, so a re-run adds nothing.
+    field. Rows that are stored already aren't appended again, so a re-run adds
+    nothing; a newer delivery of a track is, and replaces the older one in the result.
     """
     index = idx.load_index(spark, base_dir)
     known = read_table(spark, base_dir, "tracks").select("id")
@@ -179,18 +180,17 @@ def assign_new_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     fresh = newest.select("id", *[F.col(f"v.{c}").alias(c) for c in lines.columns if c != "id"])
     labelled = label_tracks(drop_incomplete(fresh, CATALOG_COLUMNS))
     placed = idx.build_index_rows(index.projection, labelled, index.centres, origin=idx.ASSIGNED)
-    new_rows = placed.join(index.stored.select("id"), "id", "left_anti")
+    stored = index.stored.where(F.col("origin") == idx.ASSIGNED)
+    version = ["id", "artists_song", "features", "cluster_pca"]
+    new_rows = placed.join(stored.select(*version), version, "left_anti")
     staged = index.derived(f"assign_staging/{uuid.uuid4().hex}")
-    new_rows.write.mode("overwrite").parquet(staged)
+    placed.write.parquet(f"{staged}/placed")
+    new_rows.write.parquet(f"{staged}/new")
     idx.write_index_table(
-        spark.read.parquet(staged).select(*idx.INDEX_COLUMNS), f"{index.path}/table", mode="append"
+        spark.read.parquet(f"{staged}/new").select(*idx.INDEX_COLUMNS), f"{index.path}/table", mode="append"
     )
-    assigned_ids = labelled.select("id")
-    return (
-        spark.read.parquet(f"{index.path}/table")
-        .where(F.col("origin") == idx.ASSIGNED)
-        .join(assigned_ids, "id", "left_semi")
-        .select("id", "artists_song", "pca_features", F.col("cluster_pca").cast("int"))
+    return spark.read.parquet(f"{staged}/placed").select(
+        "id", "artists_song", "pca_features", F.col("cluster_pca").cast("int")
     )
 
 
@@ -272,6 +272,10 @@ FROM h GROUP BY day
 
 # ---------------------------------------------------------------- recommendations
 
+ANSWER_SCHEMA = "request_id long, rank int, id string, artists_song string, Dist double"
+# Requests answered and recorded at a time.
+REQUESTS_PER_BATCH = 1_000_000
+
 
 def recommend_similar(
     spark: SparkSession, base_dir: str, label: str = rec.DEFAULT_LABEL, k: int = rec.DEFAULT_K
@@ -288,22 +292,43 @@ def recommend_excluding_seed(
     return rec.recommend_similar(index.table, label, k, index.dim, include_seed=False)
 
 
-def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer every logged request once and store the answers.
+def _finished_answers(spark: SparkSession, out: str) -> DataFrame:
+    """The answers of all batches that are recorded as finished."""
+    if not table_exists(spark, f"{out}/finished"):
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    batches = [r.path for r in spark.read.parquet(f"{out}/finished").select("path").collect()]
+    return spark.read.schema(ANSWER_SCHEMA).parquet(*batches)
+
+
+def _record_finished(spark: SparkSession, out: str, batch: str) -> None:
+    spark.createDataFrame([(batch,)], "path string").coalesce(1).write.mode("append").parquet(f"{out}/finished")
+
 
-    Requests already answered in the results table (of the current index
-    version) are skipped, so a re-run after a stop only answers the rest and
-    never duplicates an answer.
+def answer_requests(
+    spark: SparkSession, requests: DataFrame, index: idx.TrackIndex, out: str, per_batch: int = REQUESTS_PER_BATCH
+) -> DataFrame:
+    """Answer the requests that have no stored answer yet, and return all answers stored in ``out``.
+
+    Requests are dealt to batches of about ``per_batch`` rows by their ids. Each batch has a
+    folder of its own and counts only once it is recorded as finished, so after a stop, even
+    one in the middle of a write, a re-run answers the rest whole and repeats no answer.
     """
+    done = _finished_answers(spark, out).select("request_id").distinct()
+    pending = requests.join(done, "request_id", "left_anti")
+    batches = -(-pending.count() // per_batch)
+    for i in range(batches):
+        own = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == i)
+        path = f"{out}/batches/{uuid.uuid4().hex}"
+        rec.recommend_for_requests(own, index.table, index.dim).write.parquet(path)
+        _record_finished(spark, out, path)
+    return _finished_answers(spark, out)
+
+
+def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every logged request once with the current index, and store the answers."""
     index = idx.load_index(spark, base_dir)
-    out = index.derived("request_answers")
     requests = read_table(spark, base_dir, "seed_requests")
-    if table_exists(spark, out):
-        done = spark.read.parquet(out).select("request_id").distinct()
-        requests = requests.join(done, "request_id", "left_anti")
-    answers = rec.recommend_for_requests(requests, index.table, index.dim)
-    answers.write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return answer_requests(spark, requests, index, index.derived("answered_requests"))
 
 
 def recommend_all_tracks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from cadenza.operators.clustering import silhouette
 from cadenza.operators.features import RECOMMENDER_FEATURES
 from cadenza.operators.recommend import DEFAULT_LABEL
+from cadenza.operators.recommend import recommend_for_requests as answers_of
 from cadenza.plans import index as idx
 from cadenza.plans import recommender as rec
+from cadenza.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +140,29 @@ def test_requests_agree_with_single_seed_search(spark, sf0001, fitted):
         assert list(rows.sort_values("rank").id) == [i for i, _ in want]
 
 
+def test_requests_are_answered_whole_after_a_stop(spark, sf0001, fitted, tmp_path, monkeypatch):
+    index, _ = fitted
+    requests = read_table(spark, sf0001, "seed_requests").where("k is null or k < 20")
+    record, calls = rec._record_finished, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        record(*args)
+
+    half = requests.count() // 2 + 1
+    monkeypatch.setattr(rec, "_record_finished", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        rec.answer_requests(spark, requests, index, str(tmp_path), per_batch=half)
+    first = rec._finished_answers(spark, str(tmp_path)).count()
+    monkeypatch.setattr(rec, "_record_finished", record)
+    got = rec.answer_requests(spark, requests, index, str(tmp_path), per_batch=half).collect()
+    want = answers_of(requests, index.table, index.dim).select(*got[0].__fields__).collect()
+    assert 0 < first < len(got)
+    assert sorted(got) == sorted(want)
+
+
 def test_new_tracks_use_the_stored_model(spark, sf0001, fitted):
     index, _ = fitted
     placed = rec.assign_new_tracks(spark, sf0001).toPandas()
