@@ -16,12 +16,17 @@ def labelled_texts(
     texts that are null are passed over, as are texts over ``longest`` characters. This is all
     that reaches the driver.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # The first of each label are among the first of its parts, so no task sorts a whole label.
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    in_part = Window.partitionBy("label", F.pmod(order[0], F.lit(64))).orderBy(*order)
+    in_label = Window.partitionBy("label").orderBy(*order)
     chosen = (
         labels.where(learn)
         .select("doc_id", F.col(label).alias("label"))
         .dropna()
-        .withColumn("place", F.row_number().over(order))
+        .withColumn("place", F.row_number().over(in_part))
+        .where(F.col("place") <= per_label)
+        .withColumn("place", F.row_number().over(in_label))
         .where(F.col("place") <= per_label)
     )
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where(F.length("text") <= longest)
