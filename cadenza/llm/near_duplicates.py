@@ -34,9 +34,9 @@ from cadenza.llm.scratch import stored
 
 ROWS = 8
 BANDS = 64
-# Most documents and shingles in a block of the comparison of parts.
+# Most documents and bytes of text in a block of the comparison of parts.
 BLOCK_DOCUMENTS = 512
-BLOCK_SHINGLES = 1 << 20
+BLOCK_BYTES = 8 << 20
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -110,15 +110,24 @@ def _digest(value: bytes) -> bytes:
     return hashlib.blake2b(value, digest_size=16).digest()
 
 
-def _full_sets(size: int):
+def overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether ``100 * intersection >= percent * union`` for two sets that share anything."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _confirmed(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sets = [s.view(np.int64) for s in shingle_sets(part.column(1), size)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"]
-                )
+                # A centre has many edges; its set is made once.
+                left, right = (part.column(i).dictionary_encode() for i in (2, 3))
+                a, b = (list(shingle_sets(x.dictionary, size)) for x in (left, right))
+                pairs = zip(left.indices.to_numpy(), right.indices.to_numpy())
+                yield part.select(["a", "b"]).filter(pa.array([overlaps(a[i], b[j], percent) for i, j in pairs], pa.bool_()))
 
     return run
 
@@ -140,11 +149,11 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int)
             spot = spot[words[spot] == other]
             common = has[spot].sum(0, dtype=np.int64)
             union = size[at:stop] + len(other) - common
-            for i in np.flatnonzero(100 * common >= percent * union):
+            for i in np.flatnonzero((common > 0) & (100 * common >= percent * union)):
                 yield at + int(i), j
 
 
-def _links_between_parts(percent: int):
+def _links_between_parts(size: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = rows[rows.side == 0], rows[rows.side == 1]
         if b.empty:
@@ -152,7 +161,9 @@ def _links_between_parts(percent: int):
         found = set()
         if len(a):
             part_a, part_b = a.part.to_numpy(), b.part.to_numpy()
-            for i, j in similar_pairs(list(a.shingles), list(b.shingles), percent):
+            set_a = list(shingle_sets(pa.array(a.text, pa.large_string()), size))
+            set_b = set_a if b is a else list(shingle_sets(pa.array(b.text, pa.large_string()), size))
+            for i, j in similar_pairs(set_a, set_b, percent):
                 if part_a[i] != part_b[j]:
                     found.add((max(part_a[i], part_b[j]), min(part_a[i], part_b[j])))
         return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
@@ -160,21 +171,24 @@ def _links_between_parts(percent: int):
     return run
 
 
-def _links_missed_by_stars(candidates: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_missed_by_stars(candidates: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges between parts that the confirmed star edges leave apart within a group."""
-    parts = components(links)
-    member = (
-        components(candidates)
-        .select("id", F.col("component").alias("group"))
-        .join(parts, "id", "left")
-        .select("id", "group", F.coalesce("component", "id").alias("part"))
+    group = stored(components(candidates).select("id", F.col("component").alias("group")))
+    member = group.join(components(links), "id", "left").select("id", "group", F.coalesce("component", "id").alias("part"))
+    # Where the stars held every pair of a group, as in groups of two, nothing is left to compare.
+    compared = candidates.join(group, candidates.a == group.id).groupBy("group").agg(F.count("*").alias("edges"))
+    several = (
+        member.groupBy("group")
+        .agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("n"))
+        .join(compared, "group")
+        .where("x < y and edges < n * (n - 1) / 2")
     )
-    several = member.groupBy("group").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    member = stored(member.join(several.select("group"), "group", "left_semi").join(sets, "id"))
+    lengths = texts.select("id", F.octet_length("text").alias("bytes"))
+    member = stored(member.join(several.select("group"), "group", "left_semi").join(lengths, "id"))
     # A large part has blocks of its own; small ones share the blocks of part -1.
-    load = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum(F.size("shingles")) / BLOCK_SHINGLES)
-    size = member.groupBy("group", "part").agg(load.alias("load"))
-    member = member.join(size, ["group", "part"]).withColumn("of", F.expr("if(load >= 1, part, -1)"))
+    load = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("bytes") / BLOCK_BYTES)
+    weight = member.groupBy("group", "part").agg(load.alias("load"))
+    member = member.join(weight, ["group", "part"]).withColumn("of", F.expr("if(load >= 1, part, -1)"))
     count = member.groupBy("group", "of").agg(F.ceil(load).alias("blocks"))
     block = count.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
     left, right = (block.select("group", F.struct("of", "block").alias(k)) for k in "lr")
@@ -183,13 +197,15 @@ def _links_missed_by_stars(candidates: DataFrame, links: DataFrame, sets: DataFr
         pair.where("l < r").select("group", "l", "r", F.lit(1), "r")
     )
     member = member.join(count, ["group", "of"]).select(
-        "group", "part", "shingles", F.struct("of", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block")).alias("at")
+        "group", "part", "id", F.struct("of", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block")).alias("at")
     )
+    # Rows hold ids alone up to here; the texts join last.
     return (
-        sides.join(member, ["group", "at"])
-        .select("group", F.to_json("l").alias("l"), F.to_json("r").alias("r"), "side", "part", "shingles")
+        sides.join(member.distinct(), ["group", "at"])
+        .select("id", "group", F.to_json("l").alias("l"), F.to_json("r").alias("r"), "side", "part")
+        .join(texts, "id")
         .groupBy("group", "l", "r")
-        .applyInPandas(_links_between_parts(percent), "a long, b long")
+        .applyInPandas(_links_between_parts(size, percent), "a long, b long")
     )
 
 
@@ -219,19 +235,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         banded.join(centre, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
     )
     wanted = candidates.select("a").union(candidates.select("b")).distinct()
-    # Those wanted grow with the documents, so they are never broadcast.
-    sets = stored(
-        rows.join(wanted.hint("merge"), rows.doc_id == wanted.a, "left_semi").mapInArrow(_full_sets(shingle), "id long, shingles array<long>")
+    # Those wanted grow with the documents, so they are never broadcast. Texts take less room than their sets.
+    texts = stored(
+        rows.where("text is not null")
+        .join(wanted.hint("merge"), rows.doc_id == wanted.a, "left_semi")
+        .select(F.col("doc_id").alias("id"), "text")
     )
-    common = F.size(F.array_intersect("s", "t"))
+    # The centre joins last: a star with many points is then large in bytes and can be split.
     links = stored(
-        candidates.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b")
-        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")), "a")
-        .select("a", "b", common.alias("common"), (F.size("s") + F.size("t")).alias("both"))
-        .where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent)
-        .select("a", "b")
+        candidates.join(texts.select(F.col("id").alias("a"), F.col("text").alias("s")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("t")), "b")
+        .select("a", "b", "s", "t")
+        .mapInArrow(_confirmed(shingle, percent), "a long, b long")
     )
-    more = _links_missed_by_stars(candidates, links, sets, percent)
+    more = _links_missed_by_stars(candidates, links, texts, shingle, percent)
     copies = member.where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = components(links.union(more).union(copies))
     return (
