@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,16 +48,24 @@ def seed_for_label(index: DataFrame, label: str) -> DataFrame:
 
 
 def recommend_similar(
-    index: DataFrame, label: str, k: int = DEFAULT_K, dim: int = 6, include_seed: bool = True
+    index: DataFrame,
+    label: str,
+    k: int = DEFAULT_K,
+    dim: int = 6,
+    include_seed: bool = True,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """The k index rows of the seed's cluster nearest the seed.
 
+    ``labels`` holds the index rows in order of their labels, so that the seed
+    is found without a scan of the index; without it, the index is searched.
+
     The one-row seed is broadcast and joined on the cluster number, so only
     the seed's cluster is scanned (the stored index is partitioned by
     cluster, and the join prunes the other folders at run time). The top k
     is taken without sorting the cluster.
     """
-    seed = seed_for_label(index, label)
+    seed = seed_for_label(index if labels is None else labels, label)
     cands = index.join(F.broadcast(seed), F.col("cluster_pca") == F.col("seed_cluster"))
     if not include_seed:
         cands = cands.where(F.col("id") != F.col("seed_id"))
@@ -76,6 +84,13 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     )
 
 
+def _spread_equal(given: str, found: str) -> Column:
+    """Equality of a request's key with an index key. Most requests lack one of their
+    keys; a second condition deals those out by request, so they don't meet in one task."""
+    salt = F.when(F.col(given).isNull(), F.xxhash64("request_id")).otherwise(F.lit(0))
+    return (F.col(given) == F.col(found)) & (salt == (F.length(found) * 0).cast("long"))
+
+
 def resolve_request_seeds(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Attach ``seed`` to each request: its seed_id when that is indexed,
     otherwise the lowest index id carrying its seed_label; NULL if neither.
@@ -84,8 +99,8 @@ def resolve_request_seeds(requests: DataFrame, index: DataFrame) -> DataFrame:
     labels = resolve_labels(index, requests).select(
         F.col("seed_label").alias("_label"), F.col("id").alias("_by_label")
     )
-    out = requests.join(ids, requests["seed_id"] == F.col("_by_id"), "left").join(
-        labels, requests["seed_label"] == F.col("_label"), "left"
+    out = requests.join(ids, _spread_equal("seed_id", "_by_id"), "left").join(
+        labels, _spread_equal("seed_label", "_label"), "left"
     )
     return out.withColumn("seed", F.coalesce("_by_id", "_by_label")).withColumn(
         "how", F.when(F.col("_by_id").isNotNull(), "id").when(F.col("_by_label").isNotNull(), "label")

@@ -6,14 +6,15 @@ clusters. The fitted scaling, components and centres are stored as MLlib
 models plus a centres table; the indexed catalog is stored as Parquet,
 partitioned by cluster so that a search inside one cluster reads one folder.
 
-Every fit is stored in its own version folder and a one-row manifest names
-the current one, so tables derived from an index (answers, similar-track
+Every fit is stored in its own version folder and adds a row to the table of
+versions; the newest row names the current one, so tables derived from an index (answers, similar-track
 lists) are kept per version and never mix two fits.
 """
 
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ from cadenza.sources.upsert import table_exists
 COMPONENTS = 6
 CLUSTERS = 50
 KMEANS_SEED = 1224
+# Columns of the table of versions.
+VERSIONS = "path string, stored_at long"
 # Rows per file of the stored index.
 ROWS_PER_FILE = 2_000_000
 
@@ -87,6 +90,10 @@ class TrackIndex:
     def centres_df(self, spark: SparkSession) -> DataFrame:
         return centres_table(spark, self.centres)
 
+    def labels(self, spark: SparkSession) -> DataFrame:
+        """The fitted rows in order of their labels: a look-up reads only the parts that can hold it."""
+        return spark.read.parquet(f"{self.path}/labels")
+
     def derived(self, name: str) -> str:
         """Folder for a table computed from this version of the index."""
         return f"{self.path}/derived/{name}"
@@ -172,13 +179,16 @@ def fit_index(
         built = build_index_rows(projection, rows, centres).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_index_table(built, f"{loc}/table")
+            built.select("artists_song", "id", "cluster_pca", "pca_features").sort("artists_song", "id").write.parquet(
+                f"{loc}/labels"
+            )
         finally:
             built.unpersist()
     finally:
         rows.unpersist()
-    spark.createDataFrame([(loc,)], "path string").coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/manifest"
-    )
+    # Versions are only ever added, so there is a current one at any moment.
+    version = spark.createDataFrame([(loc, time.time_ns())], VERSIONS).coalesce(1)
+    version.write.mode("append").parquet(f"{root}/versions")
     key = (spark.sparkContext.applicationId, loc)
     _PROJECTIONS[key] = projection
     _CENTRES[key] = centres
@@ -205,8 +215,8 @@ def open_index(spark: SparkSession, loc: str) -> TrackIndex:
 def load_index(spark: SparkSession, base_dir: str) -> TrackIndex:
     """The current stored index for ``base_dir``; fitted and stored first if
     there is none yet."""
-    manifest = f"{index_root(spark, base_dir)}/manifest"
-    if not table_exists(spark, manifest):
-        return fit_index(spark, base_dir)
-    loc = spark.read.parquet(manifest).first()["path"]
-    return open_index(spark, loc)
+    versions = f"{index_root(spark, base_dir)}/versions"
+    newest = None
+    if table_exists(spark, versions):
+        newest = spark.read.schema(VERSIONS).parquet(versions).orderBy(F.desc("stored_at")).first()
+    return open_index(spark, newest["path"]) if newest else fit_index(spark, base_dir)

@@ -282,14 +282,16 @@ def recommend_similar(
 ) -> DataFrame:
     """The flagship: the k tracks nearest a seed label within its cluster."""
     index = idx.load_index(spark, base_dir)
-    return rec.recommend_similar(index.table, label, k, index.dim)
+    return rec.recommend_similar(index.table, label, k, index.dim, labels=index.labels(spark))
 
 
 def recommend_excluding_seed(
     spark: SparkSession, base_dir: str, label: str = rec.DEFAULT_LABEL, k: int = rec.DEFAULT_K
 ) -> DataFrame:
     index = idx.load_index(spark, base_dir)
-    return rec.recommend_similar(index.table, label, k, index.dim, include_seed=False)
+    return rec.recommend_similar(
+        index.table, label, k, index.dim, include_seed=False, labels=index.labels(spark)
+    )
 
 
 def _finished_answers(spark: SparkSession, out: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout of the stored tables and models; a new layout never reads an old one.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -133,11 +133,14 @@ def test_requests_agree_with_single_seed_search(spark, sf0001, fitted):
     assert not answers.duplicated(["request_id", "rank"]).any()
     again = rec.recommend_for_requests(spark, sf0001).toPandas()
     assert len(again) == len(answers)
-    by_request = answers.groupby("request_id")
-    for request_id, rows in list(by_request)[:5]:
-        seed = rows.sort_values("rank").id.iloc[0]
-        want = brute_recommend(pdf, seed, len(rows))
-        assert list(rows.sort_values("rank").id) == [i for i, _ in want]
+    got = {r: list(rows.sort_values("rank").id) for r, rows in answers.groupby("request_id")}
+    ids, by_label = set(pdf.id), pdf.groupby("artists_song").id.min().to_dict()
+    want, requests = {}, read_table(spark, sf0001, "seed_requests").collect()
+    for r in sorted(requests, key=lambda r: r.received_at, reverse=True):
+        seed = r.seed_id if r.seed_id in ids else by_label.get(r.seed_label)
+        k = 10 if r.k is None else r.k
+        want[r.request_id] = [i for i, _ in brute_recommend(pdf, seed, k)] if seed and k > 0 else None
+    assert got == {r: found for r, found in want.items() if found}
 
 
 def test_requests_are_answered_whole_after_a_stop(spark, sf0001, fitted, tmp_path, monkeypatch):
