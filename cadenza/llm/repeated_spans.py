@@ -10,8 +10,8 @@ all edges of one anchor occurrence, and rows meet by anchor.
 2. A bucket finds the first source coordinate (document, word) of each edge. Edges in a row
    whose first sources are in a row too form a path without branches, which becomes one
    span with its coordinates.
-3. Spans return to their documents by a join, touching ones are compacted again, and
-   their words are removed.
+3. Spans that touch in both places are compacted again. The words at their first source
+   are cut out and joined to them, and only words that are equal there are removed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm import tokens
@@ -33,9 +33,12 @@ BUCKET_BYTES = 8 << 20
 PACK_BYTES = 16 << 20
 
 _TABLE = tokens.byte_table(tokens.WHITE_SPACE, fold_case=False)
-_PACK = "bucket long, repeat boolean, anchor binary, doc binary, start binary, edges binary, names binary"
+_PACK = (
+    "bucket long, repeat boolean, anchor binary, doc binary, start binary, edges binary, names binary,"
+    " first_doc binary, first_start binary"
+)
 _SPAN = "doc_id long, start long, edges long, first_doc long, first_start long"
-_NAME_BYTES = 5
+_PASSAGE = "first_doc long, first_start long, edges long, words string"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -95,7 +98,7 @@ def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tuple]:
         own = order[a:b]
         group, place = _ranges(size[own])
         known = bool(repeat[own[0]])
-        names = np.zeros((0, _NAME_BYTES), np.uint8) if known else edge[begin[own][group] + place].view(np.uint8).reshape(-1, 8)[:, :_NAME_BYTES]
+        first = source[own]
         yield (
             int(bucket[own[0]]),
             known,
@@ -103,7 +106,9 @@ def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tuple]:
             _planes(np.diff(doc[own], prepend=0)),
             _planes(start[own]),
             _planes(size[own].astype(np.uint8)),
-            np.ascontiguousarray(names).tobytes(),
+            b"" if known else edge[begin[own][group] + place].tobytes(),
+            _planes(doc[own] - doc[first]) if known else b"",
+            _planes(start[first]) if known else b"",
         )
 
 
@@ -111,9 +116,9 @@ def _packs(buckets: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send(parts):
             rows = list(zip(*_pack(parts, buckets)))
-            kinds = [pa.int64(), pa.bool_()] + [pa.binary()] * 5
-            names = [c.split()[0] for c in _PACK.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows or [[]] * 7, kinds)], names)
+            kinds = [pa.int64(), pa.bool_()] + [pa.binary()] * 7
+            names = [c.split()[0] for c in _PACK.split(",")]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows or [[]] * 9, kinds)], names)
 
         parts, held = [], 0
         for batch in batches:
@@ -138,20 +143,18 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     known, new = rows[rows.repeat], rows[~rows.repeat]
     out = []
     for r in known.itertuples():
-        start = _values(r.start, np.int64)
-        none = np.full(len(start), -1)
-        out.append((np.cumsum(_values(r.doc, np.int64)), start, _values(r.edges, np.uint8).astype(np.int64), none, none))
+        doc, edges = np.cumsum(_values(r.doc, np.int64)), _values(r.edges, np.uint8).astype(np.int64)
+        out.append((doc, _values(r.start, np.int64), edges, doc - _values(r.first_doc, np.int64), _values(r.first_start, np.int64)))
     if len(new):
         doc = np.concatenate([np.cumsum(_values(x, np.int64)) for x in new.doc])
         start = np.concatenate([_values(x, np.int64) for x in new.start])
         size = np.concatenate([_values(x, np.uint8) for x in new.edges]).astype(np.int64)
         anchor = np.concatenate([_values(x, np.uint64) for x in new.anchor])
-        name = np.zeros((size.sum(), 8), np.uint8)
-        name[:, :_NAME_BYTES] = np.frombuffer(b"".join(new.names), np.uint8).reshape(-1, _NAME_BYTES)
+        name = np.frombuffer(b"".join(new.names), np.uint64)
         begin, order = np.cumsum(size) - size, np.lexsort((start, doc))
         doc, start, size, anchor = doc[order], start[order], size[order], anchor[order]
         group, place = _ranges(size)
-        edge = tokens.mix(anchor[group] + name.view(np.uint64).ravel()[begin[order][group] + place] * np.uint64(tokens.CHAR_BASE))
+        edge = tokens.mix(anchor[group] + name[begin[order][group] + place] * np.uint64(tokens.CHAR_BASE))
         doc, start = doc[group], start[group] + place
         # Edges are in the order of their sources, so the first of a name is its first source.
         _, first, back = np.unique(edge, return_index=True, return_inverse=True)
@@ -172,8 +175,8 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """``(doc_id, start, edges, first_doc, first_start)``: from word ``start`` on, ``edges``
-    successive runs of ``window`` words that also start earlier. The coordinates of their first
-    sources follow, or -1 where an earlier source was met before it was known to be the first."""
+    successive runs of ``window`` words whose names also start earlier, and the coordinates of
+    such an earlier source. Names can agree by chance, so the words are still to be compared."""
     if not 2 * ANCHOR <= window <= ANCHOR + 60:
         raise ValueError("window must be 20 to 70 words")
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -181,6 +184,49 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     return rows.mapInArrow(_packs(1 + size // BUCKET_BYTES, window), _PACK).groupBy("bucket").applyInPandas(_repeats, _SPAN)
 
 
+def _compacted(spans: DataFrame) -> DataFrame:
+    """Spans of a document that follow one another, and whose sources do too, as one span."""
+    in_doc = Window.partitionBy("doc_id").orderBy("start", "first_doc", "first_start", "edges")
+    last = F.lag(F.struct(F.col("start") + F.col("edges"), "first_doc", F.col("first_start") + F.col("edges"))).over(in_doc)
+    goes_on = F.coalesce(last == F.struct("start", "first_doc", "first_start"), F.lit(False))
+    return (
+        spans.withColumn("opens", (~goes_on).cast("long"))
+        .withColumn("path", F.sum("opens").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "path")
+        .agg(F.min(F.struct("start", "first_doc", "first_start")).alias("at"), F.sum("edges").alias("edges"))
+        .select("doc_id", "at.*", "edges")
+    )
+
+
+def _passages(window: int):
+    """Cuts the words of the wanted spans out of their texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc, text, spans in zip(*(batch.column(c).to_pylist() for c in ("first_doc", "text", "spans"))):
+                words = text.encode().split()
+                for s in spans:
+                    at, edges = s["first_start"], s["edges"]
+                    out.append((doc, at, edges, b" ".join(words[at : at + edges + window - 1]).decode()))
+            kinds = pa.int64(), pa.int64(), pa.int64(), pa.string()
+            columns = zip(*out) if out else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in _PASSAGE.split(", ")])
+
+    return run
+
+
+def _equal(own: list[bytes], other: list[bytes], window: int) -> Iterator[tuple[int, int]]:
+    """Where at least ``window`` words in a row are equal: first place and end of each stretch."""
+    if own == other:
+        yield 0, len(own)
+        return
+    differ = [k for k, (a, b) in enumerate(zip(own, other)) if a != b]
+    for a, b in zip([-1, *differ], [*differ, min(len(own), len(other))]):
+        if b - a > window:
+            yield a + 1, b
+
+
 def _removal(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,10 +235,14 @@ def _removal(window: int):
                 words = (text or "").encode().split()
                 total.append(len(words))
                 if spans:
+                    gone = []
+                    for s in spans:
+                        at, source = s["start"], s["words"].encode().split()
+                        gone += [(at + a, at + b) for a, b in _equal(words[at : at + s["edges"] + window - 1], source, window)]
                     keep, upto = [], 0
-                    for s in sorted(spans, key=lambda s: s["start"]):
-                        keep += words[upto : max(upto, s["start"])]
-                        upto = max(upto, s["start"] + s["edges"] + window - 1)
+                    for a, b in sorted(gone):
+                        keep += words[upto : max(upto, a)]
+                        upto = max(upto, b)
                     words = keep + words[upto:]
                 removed.append(total[-1] - len(words))
                 kept_text.append(b" ".join(words).decode())
@@ -213,12 +263,16 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     by spaces) for each row. A null text has no words. Rows without an id are returned whole and
     aren't compared; rows that repeat an id count as one document and don't repeat each other.
     """
-    spans = (
-        repeated_spans(docs, window)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    spans = _compacted(repeated_spans(docs, window))
+    place = ["first_doc", "first_start", "edges"]
+    wanted = spans.groupBy("first_doc").agg(F.collect_set(F.struct("first_start", "edges")).alias("spans"))
+    sources = rows.where("text is not null").join(wanted, rows.doc_id == wanted.first_doc).select("first_doc", "text", "spans")
+    found = (
+        spans.join(sources.mapInArrow(_passages(window), _PASSAGE), place)
         .groupBy(F.col("doc_id").alias("of"))
-        .agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "edges", "words")).alias("spans"))
     )
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.join(spans, rows.doc_id == spans.of, "left").select("doc_id", "text", "spans").mapInArrow(
+    return rows.join(found, rows.doc_id == found.of, "left").select("doc_id", "text", "spans").mapInArrow(
         _removal(window), "doc_id long, n_words long, n_removed long, kept_text string"
     )

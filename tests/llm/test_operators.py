@@ -113,6 +113,16 @@ def test_repeated_spans(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == want
 
 
+def test_only_equal_words_are_repeats(spark):
+    # Made up for the test: two different words that the rolling hash gives the same name.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{k}" for k in range(19))
+    rows = [(1, f"{rest} {one}"), (2, f"{rest} {other}")]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept_text for r in got} == dict(rows)
+
+
 def test_benchmark_passages(spark, docs):
     source = by_id(docs)
     long = next(t for t in source.values() if t and 40 < len(t.split()) < 130)
