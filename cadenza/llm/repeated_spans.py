@@ -6,7 +6,8 @@ follow one another mostly share it, and equal edges always do. A row therefore c
 all edges of one anchor occurrence, and rows meet by anchor.
 
 1. Each task packs its anchors by bucket. Of equal rows in a pack only the first is sent;
-   the others are known to be repeats.
+   the others are known to be repeats. The edges of a very common anchor are dealt to all
+   buckets by their own names, so no task gets all that surrounds a common passage.
 2. A bucket finds the first source coordinate (document, word) of each edge. Edges in a row
    whose first sources are in a row too form a path without branches, which becomes one
    span with its coordinates.
@@ -26,11 +27,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm import tokens
+from cadenza.llm.scratch import stored
 
 ANCHOR = 10
 # Text that one bucket of anchors comes from, and text that a task packs at once.
 BUCKET_BYTES = 8 << 20
 PACK_BYTES = 16 << 20
+# An anchor with more edges is common. They are counted in one of SHARE texts, and in all long ones.
+COMMON_EDGES = 1 << 16
+SHARE = 32
+LONG_BYTES = 1 << 20
 
 _TABLE = tokens.byte_table(tokens.WHITE_SPACE, fold_case=False)
 _PACK = (
@@ -76,11 +82,38 @@ def _ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tuple]:
+def _edge_counts(window: int):
+    """Anchors with the estimated number of their edges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in tokens.slices(batch.column(1)):
+                found = tokens.words(data, bounds, _TABLE)
+                first, size, anchor, _ = _anchored(found, window)
+                text = np.searchsorted(found.first, first, "right") - 1
+                name, back = np.unique(anchor, return_inverse=True)
+                edges = np.bincount(back, size * np.where(np.diff(bounds)[text] > LONG_BYTES, 1, SHARE), len(name))
+                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(edges.astype(np.int64))], ["anchor", "edges"])
+
+    return run
+
+
+def _common_anchors(rows: DataFrame, window: int) -> np.ndarray:
+    some = rows.where((F.octet_length("text") > LONG_BYTES) | (F.rand(4) < 1 / SHARE))
+    counts = some.mapInArrow(_edge_counts(window), "anchor long, edges long").groupBy("anchor").agg(F.sum("edges").alias("edges"))
+    return np.array([r.anchor for r in counts.where(F.col("edges") > COMMON_EDGES).collect()], np.int64).view(np.uint64)
+
+
+def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int, common: np.ndarray) -> Iterator[tuple]:
     """Rows of ``_PACK`` for groups of edges, one for each bucket and kind."""
     doc, start, size, anchor, edge = (np.concatenate(p) for p in zip(*parts))
     if not len(doc):
         return
+    # Each edge of a common anchor is a group of its own.
+    alone = np.isin(anchor, common)
+    group, place = _ranges(np.where(alone, size, 1))
+    doc, start, anchor, alone = doc[group], start[group] + place, anchor[group], alone[group]
+    size = np.where(alone, 1, size[group])
     begin = np.cumsum(size) - size
     _, place = _ranges(size)
     weight = tokens.powers(tokens.CHAR_BASE, 64)[0]
@@ -91,7 +124,7 @@ def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tuple]:
     source = np.empty(len(doc), np.int64)
     source[order] = order[first[back]]
     repeat = (doc[source] != doc) | (start[source] != start)
-    bucket = np.where(repeat, np.arange(len(doc)) % buckets, (anchor % np.uint64(buckets)).astype(np.int64))
+    bucket = np.where(repeat, np.arange(len(doc)) % buckets, (np.where(alone, edge[begin], anchor) % np.uint64(buckets)).astype(np.int64))
     order = np.lexsort((bucket, repeat))
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1) | np.diff(repeat[order], prepend=False))
     for a, b in zip(cuts, [*cuts[1:], len(order)]):
@@ -112,10 +145,10 @@ def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[tuple]:
         )
 
 
-def _packs(buckets: int, window: int):
+def _packs(buckets: int, window: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send(parts):
-            rows = list(zip(*_pack(parts, buckets)))
+            rows = list(zip(*_pack(parts, buckets, common)))
             kinds = [pa.int64(), pa.bool_()] + [pa.binary()] * 7
             names = [c.split()[0] for c in _PACK.split(",")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows or [[]] * 9, kinds)], names)
@@ -173,15 +206,22 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(dict(zip((c.split()[0] for c in _SPAN.split(", ")), map(np.concatenate, columns))))
 
 
+def packed_edges(docs: DataFrame, window: int) -> DataFrame:
+    """Rows of ``_PACK`` with the edges of all documents that have an id and a text."""
+    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    common = _common_anchors(rows, window) if buckets > 1 else np.zeros(0, np.uint64)
+    return rows.mapInArrow(_packs(buckets, window, common), _PACK)
+
+
 def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """``(doc_id, start, edges, first_doc, first_start)``: from word ``start`` on, ``edges``
     successive runs of ``window`` words whose names also start earlier, and the coordinates of
     such an earlier source. Names can agree by chance, so the words are still to be compared."""
     if not 2 * ANCHOR <= window <= ANCHOR + 60:
         raise ValueError("window must be 20 to 70 words")
-    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return rows.mapInArrow(_packs(1 + size // BUCKET_BYTES, window), _PACK).groupBy("bucket").applyInPandas(_repeats, _SPAN)
+    return packed_edges(docs, window).groupBy("bucket").applyInPandas(_repeats, _SPAN)
 
 
 def _compacted(spans: DataFrame) -> DataFrame:
@@ -264,7 +304,8 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     aren't compared; rows that repeat an id count as one document and don't repeat each other.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = _compacted(repeated_spans(docs, window))
+    # Read twice below, and small next to the edges that they come from.
+    spans = stored(_compacted(repeated_spans(docs, window)))
     place = ["first_doc", "first_start", "edges"]
     wanted = spans.groupBy("first_doc").agg(F.collect_set(F.struct("first_start", "edges")).alias("spans"))
     sources = rows.where("text is not null").join(wanted, rows.doc_id == wanted.first_doc).select("first_doc", "text", "spans")

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.llm import repeated_spans
 from cadenza.llm.components import components
 from cadenza.llm.decontamination import benchmark_passages
 from cadenza.llm.exact_duplicates import exact_duplicates
@@ -123,6 +124,18 @@ def test_only_equal_words_are_repeats(spark):
     assert {r.doc_id: r.kept_text for r in got} == dict(rows)
 
 
+def test_edges_of_a_common_passage_are_spread(spark, monkeypatch):
+    shared = " ".join(f"s{k}" for k in range(30))
+    rows = [(i, f"{shared} " + " ".join(f"w{i}x{k}" for k in range(15))) for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (2000, rows[7][1])], "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(repeated_spans, "COMMON_EDGES", 1000)
+    sent = repeated_spans.packed_edges(docs, 20).where("not repeat").groupBy("bucket").agg(F.sum(F.length("names") / 8).alias("n")).collect()
+    assert max(r.n for r in sent) < 0.1 * sum(r.n for r in sent)
+    got = {r.doc_id: r.n_removed for r in without_repeats(docs).collect()}
+    assert got == {0: 0, **{i: 30 for i in range(1, 2000)}, 2000: 45}
+
+
 def test_benchmark_passages(spark, docs):
     source = by_id(docs)
     long = next(t for t in source.values() if t and 40 < len(t.split()) < 130)
