@@ -7,15 +7,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Pieces that stand for a long text.
+PIECES = 20
+
+
+def _shortened(text: Column, key: Column, longest: int) -> Column:
+    """The text, or if it has over ``longest`` characters, a piece from a random place in each
+    of ``PIECES`` equal parts of it."""
+    part, size = F.floor(F.length(text) / PIECES), max(1, longest // PIECES - 1)
+    at = [part * k + F.pmod(F.xxhash64(key, F.lit(k)), part - size + 1) + 1 for k in range(PIECES)]
+    pieces = F.concat_ws(" ", *(F.substr(text, a.cast("int"), F.lit(size)) for a in at))
+    return F.when(F.length(text) <= longest, text).otherwise(pieces)
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_label: int, longest: int = 20_000
 ) -> list[tuple[str, object]]:
     """``(text, label)`` of at most ``per_label`` documents for each label, in a fixed random order.
 
     ``labels`` has ``doc_id`` and the label; ``learn`` says which ids may be used. Labels and
-    texts that are null are passed over, as are texts over ``longest`` characters. This is all
-    that reaches the driver.
+    texts that are null are passed over and take no place in the sample. Of texts over ``longest``
+    characters, pieces from all over the text are returned, so that only bounded data reaches
+    the driver.
     """
+    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     # The first of each label are among the first of its parts, so no task sorts a whole label.
     order = F.xxhash64("doc_id"), F.col("doc_id")
     in_part = Window.partitionBy("label", F.pmod(order[0], F.lit(64))).orderBy(*order)
@@ -24,13 +39,14 @@ def labelled_texts(
         labels.where(learn)
         .select("doc_id", F.col(label).alias("label"))
         .dropna()
+        .join(texts.select("doc_id"), "doc_id", "left_semi")
         .withColumn("place", F.row_number().over(in_part))
         .where(F.col("place") <= per_label)
         .withColumn("place", F.row_number().over(in_label))
         .where(F.col("place") <= per_label)
     )
-    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where(F.length("text") <= longest)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "place").collect()
+    text = _shortened(F.col("text"), F.col("doc_id"), longest).alias("text")
+    rows = texts.join(F.broadcast(chosen), "doc_id").select(text, "label", "place").collect()
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.place, str(r.label), r.text))]
 
 

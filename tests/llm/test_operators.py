@@ -16,6 +16,7 @@ from cadenza.llm.components import components
 from cadenza.llm.decontamination import benchmark_passages
 from cadenza.llm.exact_duplicates import exact_duplicates
 from cadenza.llm.language import train
+from cadenza.llm.learning import labelled_texts
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.quality import fit_quality, quality_scores
 from cadenza.llm.repeated_spans import without_repeats
@@ -231,6 +232,16 @@ def test_classifiers_on_held_out_texts(spark):
         assert sum((r.score >= 0.5) == (rows[r.doc_id][label] == 1) for r in held) / len(held) >= limit
 
 
+def test_long_texts_are_learnt_from(spark):
+    rows = [(i, None if i % 3 == 0 else " ".join(f"{k:05}" for k in range(10_000)), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    sample = labelled_texts(docs, docs, "label", F.lit(True), per_label=15)
+    assert sorted(label for _, label in sample) == [0] * 15 + [1] * 15
+    for text, _ in sample:
+        assert 19_000 < len(text) <= 20_000
+        assert {w[:2] for w in text.split() if len(w) == 5} >= {f"{k:02}" for k in range(0, 10)}
+
+
 def test_language_model():
     draw = random.Random(3)
     sounds = {"aa": "kala pulu tipi".split(), "bb": "schno grutz wirft".split()}
