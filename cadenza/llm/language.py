@@ -73,8 +73,9 @@ class LanguageModel:
         return out
 
 
-def train(samples: list[tuple[str, str]], epochs: int = 12, rate: float = 0.01) -> LanguageModel:
-    """Fits the network to ``(text, language)`` pairs by Adam on batches of random windows."""
+def train(samples: list[tuple[str, str]], epochs: int = 12, rate: float = 0.01, per_text: int = 8) -> LanguageModel:
+    """Fits the network to ``(text, language)`` pairs by Adam on batches of random windows, at
+    most ``per_text`` from anywhere in each text."""
     languages = sorted({label for _, label in samples})
     draws = np.random.default_rng(7)
     model = LanguageModel(
@@ -83,7 +84,7 @@ def train(samples: list[tuple[str, str]], epochs: int = 12, rate: float = 0.01)
         draws.normal(0, 0.3, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32),
         np.zeros(len(languages), np.float32),
     )
-    parts = [(windows(text)[:8], languages.index(label)) for text, label in samples if text]
+    parts = [(draws.permutation(windows(text))[:per_text], languages.index(label)) for text, label in samples if text]
     if not parts:
         return LanguageModel([], model.filters, model.output, model.bias)
     x, y = np.concatenate([p for p, _ in parts]), np.repeat([k for _, k in parts], [len(p) for p, _ in parts])
@@ -117,10 +118,10 @@ def train(samples: list[tuple[str, str]], epochs: int = 12, rate: float = 0.01)
     return model
 
 
-def fit_language(docs: DataFrame, learn: Column, per_language: int = 400) -> LanguageModel:
+def fit_language(docs: DataFrame, learn: Column, per_language: int = 400, per_text: int = 8) -> LanguageModel:
     """Learns from at most ``per_language`` documents of each ``lang`` for which ``learn`` holds,
-    and from at most eight windows of each."""
-    return train(labelled_texts(docs, docs, "lang", learn, per_language))
+    and from at most ``per_text`` random windows of each."""
+    return train(labelled_texts(docs, docs, "lang", learn, per_language), per_text=per_text)
 
 
 def languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -250,6 +250,15 @@ def test_language_model():
     assert [p[0] for p in model.predict(["tipi kala " * 50, "grutz schno", None, "", "12 !?"])] == ["aa", "bb", "und", "und", "und"]
 
 
+def test_language_is_learnt_behind_a_long_header():
+    draw = random.Random(4)
+    sounds = {"aa": "kala pulu tipi".split(), "bb": "schno grutz wirft".split()}
+    samples = [("=0123456789" * 250 + " ".join(draw.choices(w, k=1500)), k) for k, w in sounds.items() for _ in range(40)]
+    model = train(samples)
+    found = model.predict(["tipi kala " * 50, "grutz schno " * 50])
+    assert [name for name, _ in found] == ["aa", "bb"] and min(score for _, score in found) > 0.9
+
+
 def test_revisits(spark):
     day = [datetime.datetime(2026, 1, d) for d in range(1, 29)]
     rows = [
