@@ -89,5 +89,5 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, model: str = "piec
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The tokens of each document, and how close the second best segmentation comes."""
+    """The two best segmentations of each document, and how close the second comes."""
     return encode(read_table(spark, base_dir, "documents"))

@@ -252,11 +252,11 @@ class Pieces:
 
 
 def encoded(docs: DataFrame, model_file: str, best: int = 2) -> DataFrame:
-    """The tokens of every document.
+    """The ``best`` segmentations of every document.
 
     Reads ``doc_id`` and ``text``; returns for each row ``doc_id, tokens`` (ids of the best
-    segmentation), ``n_tokens, score``, ``margins`` (how much worse each next segmentation is,
-    up to ``best`` in all) and ``restored``, whether decoding the tokens gives the text back. A null or
+    segmentation), ``n_tokens, score``, ``others`` (ids of each next segmentation, up to ``best``
+    in all), ``margins`` (how much worse each of them is) and ``restored``, whether decoding the tokens gives the text back. A null or
     empty text has no tokens. The character U+2581 stands for a space in the model, so a text
     that holds one comes back with a space and isn't ``restored``.
     """
@@ -271,10 +271,11 @@ def encoded(docs: DataFrame, model_file: str, best: int = 2) -> DataFrame:
                 pa.array([f[0][1] for f in found], pa.list_(pa.int32())),
                 pa.array([len(f[0][1]) for f in found], pa.int64()),
                 pa.array([f[0][0] for f in found], pa.float64()),
+                pa.array([[ids for _, ids in f[1:]] for f in found], pa.list_(pa.list_(pa.int32()))),
                 pa.array([[f[0][0] - s for s, _ in f[1:]] for f in found], pa.list_(pa.float64())),
                 pa.array([pieces.decode(f[0][1]) == t for f, t in zip(found, texts)]),
             ],
-            ["doc_id", "tokens", "n_tokens", "score", "margins", "restored"],
+            ["doc_id", "tokens", "n_tokens", "score", "others", "margins", "restored"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,5 +292,5 @@ def encoded(docs: DataFrame, model_file: str, best: int = 2) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         run,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens array<int>, n_tokens long, score double,"
-        " margins array<double>, restored boolean",
+        " others array<array<int>>, margins array<double>, restored boolean",
     )

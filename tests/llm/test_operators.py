@@ -21,7 +21,7 @@ from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.quality import fit_quality, quality_scores
 from cadenza.llm.repeated_spans import without_repeats
 from cadenza.llm.revisits import canonical_url, resolved_revisits
-from cadenza.llm.sentence_pieces import SPACE, Pieces
+from cadenza.llm.sentence_pieces import SPACE, Pieces, encoded
 from cadenza.llm.sharding import ring_shards
 from cadenza.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -211,6 +211,16 @@ def test_segmentations_are_the_best_paths():
         assert loss == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"))
 
 
+def test_all_best_segmentations_are_returned(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(file, "rb") as f:
+        pieces = Pieces(f.read(), best=3)
+    texts = ["hello the cat", "on a  mat", "", None]
+    got = encoded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file, best=3).collect()
+    assert {r.doc_id: [r.tokens, *r.others] for r in got} == {i: [ids for _, ids in pieces.encode(t or "")] for i, t in enumerate(texts)}
+    assert [len(r.others) for r in sorted(got)] == [len(r.margins) for r in sorted(got)] == [2, 2, 0, 0]
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(2)
     plain = ["river", "stone", "cloud", "winter", "garden", "window", "paper", "yellow"]
