@@ -11,13 +11,16 @@ from cadenza.llm import (
     decontamination,
     exact_duplicates,
     language,
+    licenses,
     near_duplicates,
     quality,
     repeated_spans,
     sentence_pieces,
     sharding,
     toxicity,
+    whitening,
 )
+from cadenza.llm.scratch import stored
 from cadenza.sources.tables import read_table
 
 
@@ -91,3 +94,49 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, model: str = "piec
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two best segmentations of each document, and how close the second comes."""
     return encode(read_table(spark, base_dir, "documents"))
+
+
+# The notices that every document is searched for, besides what else states a licence.
+BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that documents state, and how free they leave the text."""
+    found = licenses.license_statements(read_table(spark, base_dir, "documents"))
+    found = found.withColumn("base", F.filter("notices", lambda n: n["phrase"].isin(*BASE_NOTICES)))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        joined(F.col("base.label")).alias("base_labels"),
+        joined(F.concat("notices.label", F.flatten("identifiers.labels"))).alias("labels"),
+        F.col("freedom").alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings in fixed point, on the 32 main components of all of them, with unit variance each."""
+    vectors = whitening.usable_vectors(read_table(spark, base_dir, "embeddings"), "embedding")
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = stored(vectors.select("vec_id", fixed.alias("x")))
+    model = whitening.fit_whitening(vectors, "x", components=32)
+    explained = F.array(*(F.lit(float(v / model.total)) for v in model.variances)).cast("array<double>")
+    return (
+        whitening.whitened(vectors, "x", model, key="vec_id")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("at")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
