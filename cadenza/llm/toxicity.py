@@ -13,7 +13,6 @@ for each different surrounding, so a passage that was copied often isn't typical
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from cadenza.llm.learning import labelled_texts, logistic, probability
 
@@ -154,11 +153,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_label: i
 def with_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
     """``docs`` with the probability that each whole ``text`` is toxic, in a new last column.
     Null texts count as empty. No other column is read or changed; ``score`` must be a new name."""
-    place = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = model.scores(batch.column(place).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, score])
+    @F.arrow_udf(DoubleType())
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts.to_pylist()), pa.float64())
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(score, DoubleType())]))
+    return docs.withColumn(score, scores(F.col("text").cast("string")))
