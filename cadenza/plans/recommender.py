@@ -25,11 +25,13 @@ from cadenza.operators.catalog import (
     latest_versions,
 )
 from cadenza.operators.clustering import fit_kmeans, kmeans_cost, nearest_centre, silhouette
+from cadenza.operators.fuzzy import close_texts
 from cadenza.operators.knn import knn_join
 from cadenza.plans import index as idx
 from cadenza.plans.catalog import CLEAN_ARTISTS_SQL, CURRENT_CATALOG_SQL, nan_sql
 from cadenza.plans.metadata import current_meta
 from cadenza.sources import csv_lines
+from cadenza.sources.storage import written_once
 from cadenza.sources.tables import read_table
 from cadenza.sources.upsert import table_exists
 
@@ -251,6 +253,30 @@ def request_resolution_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def index_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id and display label of every track that can be a seed."""
+    return _index_rows(spark, base_dir).select("id", "artists_song")
+
+
+def suggest_seed_labels(spark: SparkSession, base_dir: str, most: int = 3) -> DataFrame:
+    """'Did you mean' suggestions for typed labels that name no track: the ``most`` nearest
+    labels of the index within two edits, upper case and outer blanks aside."""
+    index = index_labels(spark, base_dir).groupBy("artists_song").agg(F.min("id").alias("id"))
+    index = written_once(index.withColumn("known", F.lower(F.trim("artists_song"))))
+    typed = read_table(spark, base_dir, "seed_requests").select("seed_label").where("seed_label is not null").distinct()
+    typed = typed.join(index, F.col("seed_label") == F.col("artists_song"), "left_anti")
+    typed = written_once(typed.withColumn("asked", F.lower(F.trim("seed_label"))))
+    near = close_texts(typed.select("asked"), index.select("known"))
+    order = Window.partitionBy("seed_label").orderBy("distance", "artists_song")
+    return (
+        typed.join(near, "asked")
+        .join(index, "known")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= most)
+        .select("seed_label", "rank", "artists_song", "id", "distance")
+    )
+
+
 _FIRST_ARRIVALS_SQL = """
 SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS _rn FROM seed_requests

@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout of the stored tables and models; a new layout never reads an old one.
@@ -54,3 +55,12 @@ def dataset_key(base_dir: str) -> str:
 def store_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Path of a stored table or model belonging to the input ``base_dir``."""
     return "/".join([checkpoint_root(spark), "cadenza", LAYOUT, dataset_key(base_dir), *parts])
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read from there, for a result that one job uses
+    several times. It cuts the lineage: a lost executor costs only the tasks that read it."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cadenza/scratch/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
