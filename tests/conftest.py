@@ -21,6 +21,7 @@ TABLES = [
     "year_stats",
     "track_meta",
     "seed_requests",
+    "served_tracks",
     "embeddings",
 ]
 

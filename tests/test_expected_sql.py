@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import analytics, catalog, metadata, provider, recommender, similarity
+from cadenza.plans import analytics, catalog, feedback, metadata, provider, recommender, similarity
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -46,6 +46,7 @@ CASES = [
     ("resolve_seeds", recommender.resolve_seeds, recommender.RESOLVE_SEEDS_SQL),
     ("request_resolution_stats", recommender.request_resolution_stats, recommender.REQUEST_RESOLUTION_STATS_SQL),
     ("request_latency_hourly", recommender.request_latency_hourly, recommender.REQUEST_LATENCY_HOURLY_SQL),
+    ("tracks_played_together", feedback.tracks_played_together, feedback.TRACKS_PLAYED_TOGETHER_SQL),
     ("similar_genres", similarity.similar_genres, similarity.SIMILAR_GENRES_SQL),
     ("similar_artists", similarity.similar_artists, similarity.SIMILAR_ARTISTS_SQL),
 ]

@@ -9,11 +9,14 @@ from cadenza.plans import recommender
 
 
 def distance(a: str, b: str) -> int:
+    """The edit distance; 3 for any beyond 2."""
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         last, row[0] = row[0], i
         for j, y in enumerate(b, 1):
             last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        if min(row) > 2:
+            return 3
     return row[-1]
 
 
