@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cadenza.operators import listening
+from cadenza.operators import listening, play_model
+from cadenza.sources.storage import store_path, written_once
 from cadenza.sources.tables import read_table
 
 
@@ -26,3 +30,17 @@ SELECT track_id, row_number() OVER (PARTITION BY track_id ORDER BY similarity DE
        other_id, shared, similarity
 FROM scored QUALIFY rank <= 10
 """
+
+
+def predict_plays(spark: SparkSession, base_dir: str, cutoff: str = "2026-05-01T00:00:00Z") -> DataFrame:
+    """How likely each track shown from ``cutoff`` on was to be played, learnt from what was
+    shown before. The fitted model is stored in a folder of its own."""
+    served, tracks = (read_table(spark, base_dir, t) for t in ("served_tracks", "tracks"))
+    shown = play_model.showings(served, cutoff)
+    rows = written_once(play_model.described(shown, play_model.track_sound(tracks)))
+    late = rows.where("late")
+    if rows.where("played is not null").isEmpty():
+        return late.select("request_id", "track_id", F.lit(0.5).alias("p_play"))
+    model = play_model.fit_plays(rows)
+    model.save(store_path(spark, base_dir, "play_model", uuid.uuid4().hex))
+    return play_model.play_probability(model, late)
