@@ -14,7 +14,6 @@ lists) are kept per version and never mix two fits.
 from __future__ import annotations
 
 import math
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -31,13 +30,11 @@ from cadenza.operators.clustering import centres_table, fit_kmeans, with_nearest
 from cadenza.operators.features import RECOMMENDER_FEATURES, project, projection_pipeline
 from cadenza.sources.storage import store_path
 from cadenza.sources.tables import read_table
-from cadenza.sources.upsert import table_exists
+from cadenza.sources.versions import newest, publish
 
 COMPONENTS = 6
 CLUSTERS = 50
 KMEANS_SEED = 1224
-# Columns of the table of versions.
-VERSIONS = "path string, stored_at long"
 # Rows per file of the stored index.
 ROWS_PER_FILE = 2_000_000
 
@@ -153,6 +150,24 @@ def write_index_table(
     )
 
 
+def fit_models(
+    spark: SparkSession, rows: DataFrame, path: str, components: int = COMPONENTS, clusters: int = CLUSTERS, seed: int = KMEANS_SEED
+) -> tuple[PipelineModel, list[list[float]]]:
+    """Fit the projection and the cluster centres on labelled catalog rows and store them below
+    ``path``. The rows are read several times, so they should be persisted."""
+    projection = projection_pipeline(RECOMMENDER_FEATURES, components).fit(rows)
+    projected = projection.transform(rows).select("pca_vector").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kmeans: KMeansModel = fit_kmeans(projected, "pca_vector", clusters, seed)
+    finally:
+        projected.unpersist()
+    centres = [[float(x) for x in c] for c in kmeans.clusterCenters()]
+    projection.write().overwrite().save(f"{path}/projection")
+    kmeans.write().overwrite().save(f"{path}/kmeans")
+    centres_table(spark, centres).write.mode("overwrite").parquet(f"{path}/centres")
+    return projection, centres
+
+
 def fit_index(
     spark: SparkSession,
     base_dir: str,
@@ -166,16 +181,7 @@ def fit_index(
     rows = index_rows(read_table(spark, base_dir, "tracks"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        projection = projection_pipeline(RECOMMENDER_FEATURES, components).fit(rows)
-        projected = projection.transform(rows).select("pca_vector").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kmeans: KMeansModel = fit_kmeans(projected, "pca_vector", clusters, seed)
-        finally:
-            projected.unpersist()
-        centres = [[float(x) for x in c] for c in kmeans.clusterCenters()]
-        projection.write().overwrite().save(f"{loc}/model/projection")
-        kmeans.write().overwrite().save(f"{loc}/model/kmeans")
-        centres_table(spark, centres).write.mode("overwrite").parquet(f"{loc}/model/centres")
+        projection, centres = fit_models(spark, rows, f"{loc}/model", components, clusters, seed)
         built = build_index_rows(projection, rows, centres).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_index_table(built, f"{loc}/table")
@@ -186,9 +192,7 @@ def fit_index(
             built.unpersist()
     finally:
         rows.unpersist()
-    # Versions are only ever added, so there is a current one at any moment.
-    version = spark.createDataFrame([(loc, time.time_ns())], VERSIONS).coalesce(1)
-    version.write.mode("append").parquet(f"{root}/versions")
+    publish(spark, root, loc)
     key = (spark.sparkContext.applicationId, loc)
     _PROJECTIONS[key] = projection
     _CENTRES[key] = centres
@@ -215,8 +219,5 @@ def open_index(spark: SparkSession, loc: str) -> TrackIndex:
 def load_index(spark: SparkSession, base_dir: str) -> TrackIndex:
     """The current stored index for ``base_dir``; fitted and stored first if
     there is none yet."""
-    versions = f"{index_root(spark, base_dir)}/versions"
-    newest = None
-    if table_exists(spark, versions):
-        newest = spark.read.schema(VERSIONS).parquet(versions).orderBy(F.desc("stored_at")).first()
-    return open_index(spark, newest["path"]) if newest else fit_index(spark, base_dir)
+    stored = newest(spark, index_root(spark, base_dir))
+    return open_index(spark, stored) if stored else fit_index(spark, base_dir)
