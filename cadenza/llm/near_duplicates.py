@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import tokens
 from cadenza.llm.components import components
+from cadenza.llm.memory import tidy
 from cadenza.llm.scratch import stored
 
 ROWS = 8
@@ -221,7 +222,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(
-        rows.mapInArrow(_signatures(shingle), "doc_id long, n_shingles long, set_key binary, bands array<long>")
+        rows.mapInArrow(tidy(_signatures(shingle)), "doc_id long, n_shingles long, set_key binary, bands array<long>")
     )
     named = signed.where("doc_id is not null and set_key is not null")
     classes = named.groupBy("set_key").agg(F.min("doc_id").alias("first"))
@@ -246,7 +247,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         candidates.join(texts.select(F.col("id").alias("a"), F.col("text").alias("s")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("t")), "b")
         .select("a", "b", "s", "t")
-        .mapInArrow(_confirmed(shingle, percent), "a long, b long")
+        .mapInArrow(tidy(_confirmed(shingle, percent)), "a long, b long")
     )
     more = _links_missed_by_stars(candidates, links, texts, shingle, percent)
     copies = member.where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

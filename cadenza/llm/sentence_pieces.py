@@ -25,6 +25,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from cadenza.llm.memory import tidy
+
 SPACE = "▁"
 # Distinct words that a task remembers. When there are so many new ones, those that weren't met
 # since the last time are forgotten.
@@ -290,7 +292,7 @@ def encoded(docs: DataFrame, model_file: str, best: int = 2) -> DataFrame:
             gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(
-        run,
+        tidy(run),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens array<int>, n_tokens long, score double,"
         " others array<array<int>>, margins array<double>, restored boolean",
     )
