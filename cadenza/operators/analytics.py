@@ -50,6 +50,28 @@ def decade_counts(current: DataFrame) -> DataFrame:
     )
 
 
+CUBE_DIMENSIONS = ["decade", "key", "mode", "explicit"]
+
+
+def catalog_cube(current: DataFrame) -> DataFrame:
+    """Tracks and their mean popularity for every combination of decade, key, mode and explicit,
+    with all subtotals. ``grouped_by`` names the dimensions of a row, which tells a group of
+    NULL values from a subtotal.
+
+    The catalog is counted once by all four; the sixteen groupings are made from those counts.
+    """
+    finest = current.groupBy(decade("year").alias("decade"), *CUBE_DIMENSIONS[1:]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("popularity").alias("total"), F.count("popularity").alias("known")
+    )
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS]
+    cube = finest.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *names).alias("grouped_by"),
+        F.sum("n").alias("tracks"),
+        (F.sum("total") / F.nullif(F.sum("known"), F.lit(0))).alias("popularity"),
+    )
+    return cube.where("tracks > 0").select("grouped_by", *CUBE_DIMENSIONS, "tracks", "popularity")
+
+
 def year_profile(current: DataFrame) -> DataFrame:
     """Tracks and NaN-skipping feature means per year, from the catalog."""
     return (

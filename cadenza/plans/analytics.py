@@ -54,6 +54,20 @@ SELECT {_DECADE} AS decade, count(*) AS qtd FROM ({current_catalog_sql(['year'])
 """
 
 
+def catalog_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.catalog_cube(current_catalog(spark, base_dir, ["year", "key", "mode", "explicit", "popularity"]))
+
+
+CATALOG_CUBE_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(decade) = 0 THEN 'decade' END, CASE WHEN grouping(key) = 0 THEN 'key' END,
+                 CASE WHEN grouping(mode) = 0 THEN 'mode' END, CASE WHEN grouping(explicit) = 0 THEN 'explicit' END) AS grouped_by,
+       decade, key, mode, explicit, count(*) AS tracks, avg(popularity) AS popularity
+FROM (SELECT CASE WHEN year IS NOT NULL THEN {_DECADE} END AS decade, key, mode, explicit, popularity
+      FROM ({current_catalog_sql(['year', 'key', 'mode', 'explicit', 'popularity'])}))
+GROUP BY CUBE (decade, key, mode, explicit)
+"""
+
+
 def decade_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.decade_profile(read_table(spark, base_dir, "year_stats"))
 

@@ -18,6 +18,7 @@ CASES = [
     ("profile_columns", catalog.profile_columns, catalog.PROFILE_COLUMNS_SQL),
     ("year_counts", analytics.year_counts, analytics.YEAR_COUNTS_SQL),
     ("decade_counts", analytics.decade_counts, analytics.DECADE_COUNTS_SQL),
+    ("catalog_cube", analytics.catalog_cube, analytics.CATALOG_CUBE_SQL),
     ("decade_profile", analytics.decade_profile, analytics.DECADE_PROFILE_SQL),
     ("decade_profile_weighted", analytics.decade_profile_weighted, analytics.DECADE_PROFILE_WEIGHTED_SQL),
     ("year_profile_from_tracks", analytics.year_profile_from_tracks, analytics.YEAR_PROFILE_FROM_TRACKS_SQL),
