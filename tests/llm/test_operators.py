@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,6 +212,19 @@ def test_segmentations_are_the_best_paths():
         assert loss == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"))
 
 
+def test_very_long_words_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = Pieces(f.read(), best=3)
+    word = "".join(random.Random(5).choices("acgt", k=50_000))
+    tracemalloc.start()
+    got = pieces.encode(word)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len({tuple(ids) for _, ids in got}) == 3 and all(pieces.decode(ids) == word for _, ids in got)
+    assert [s for s, _ in got] == sorted((s for s, _ in got), reverse=True)
+    assert peak < 1000 * len(word)
+
+
 def test_all_best_segmentations_are_returned(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(file, "rb") as f:
