@@ -2,15 +2,17 @@
 
 Questions and answers are normalised to lower-case words joined by single spaces.
 Every run of ``window`` words of an item is a pattern; a shorter item is one pattern.
-An automaton of all patterns scans each normalised document once, and word numbers
-lead from a match back to its place in the original text.
+The words of the benchmark are numbered, and an automaton over these numbers scans each
+document once. Word places lead from a match back to its place in the original text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.scratch import stored
 
-# Most bytes of benchmark text in one automaton; a larger benchmark takes several scans.
-AUTOMATON_BYTES = 8 << 20
+# Most bytes of benchmark text in one automaton, which takes about 100 times as much memory; a
+# larger benchmark takes several scans.
+AUTOMATON_BYTES = 4 << 20
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz"
 # Digits, letters and all bytes of non-ASCII characters are parts of words.
@@ -30,18 +33,64 @@ _FOLD = bytes(
 )
 _WORD = re.compile(rb"[^\x20]+")
 
+
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(_FOLD).split()
+
+
 SCHEMA = (
     "doc_id {id}, text string, n_words long, hits array<struct<first:long,last:long>>, items array<string>"
 )
 
 
-def _patterns(items: list[tuple[str, str]], window: int) -> dict[bytes, set[str]]:
-    found: dict[bytes, set[str]] = {}
-    for item, text in items:
-        words = text.encode().translate(_FOLD).split()
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            found.setdefault(b" %b " % b" ".join(words[i : i + window]), set()).add(item)
-    return found
+class Patterns:
+    """An automaton of all runs of ``window`` words of the items, and of whole shorter items.
+
+    A state looks through its next letters one by one, so a word's number is spelled by two
+    letters of small alphabets. They have none in common: matches begin and end with words.
+    """
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.number: dict[bytes, int] = {}
+        texts = [[self.number.setdefault(w, len(self.number) + 1) for w in _words(text)] for _, text in items]
+        self.base = math.isqrt(len(self.number)) + 1
+        # Words of a pattern, an item it is from, and the entry with the next such item. The
+        # patterns of an item that no other item has share one entry.
+        self.entries: list[tuple[int, str, int]] = []
+        place: dict[tuple[int, str, int], int] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        for (item, _), words in zip(items, texts):
+            letters, size = self._letters(words), min(window, len(words))
+            for i in range(len(words) - size + 1 if words else 0):
+                pattern = letters[2 * i : 2 * (i + size)]
+                known = self.automaton.get(pattern, -1)
+                if known < 0 or self.entries[known][1] != item:
+                    entry = size, item, known
+                    if entry not in place:
+                        place[entry] = len(self.entries)
+                        self.entries.append(entry)
+                    self.automaton.add_word(pattern, place[entry])
+        self.automaton.make_automaton()
+
+    def _letters(self, numbers: Iterable[int]) -> tuple[int, ...]:
+        high, low = np.divmod(np.fromiter(numbers, np.int64), self.base)
+        return tuple(np.stack([high, low + self.base + 1], 1).ravel().tolist())
+
+    def found(self, words: list[bytes]) -> tuple[set[tuple[int, int]], set[str]]:
+        """Ranges of words that match a pattern, and the items they are from."""
+        if not self.entries or not words:
+            return set(), set()
+        matches = list(self.automaton.iter(self._letters(map(self.number.get, words, repeat(0)))))
+        spans = {(end // 2 + 1 - self.entries[k][0], end // 2) for end, k in matches}
+        names, left = set(), {k for _, k in matches}
+        seen = set(left)
+        while left:
+            _, item, k = self.entries[left.pop()]
+            names.add(item)
+            if k >= 0 and k not in seen:
+                seen.add(k)
+                left.add(k)
+        return spans, names
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -57,28 +106,17 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _scan(items: list[tuple[str, str]], window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = _patterns(items, window)
-        automaton = ahocorasick.Automaton()
-        for pattern, names in patterns.items():
-            # One character for each byte, so that offsets are those of the bytes.
-            automaton.add_word(pattern.decode("latin-1"), (len(pattern), pattern.count(b" ") - 1, names))
-        automaton.make_automaton()
+        patterns = Patterns(items, window)
         for batch in batches:
             rows = batch.to_pydict()
             for i, text in enumerate(rows["text"]):
-                words = (text or "").encode().translate(_FOLD).split()
+                words = _words(text)
                 rows["n_words"][i] = len(words)
-                if not words or not patterns:
-                    continue
-                clean = b" %b " % b" ".join(words)
-                matches = list(automaton.iter(clean.decode("latin-1")))
-                if matches:
-                    gaps = np.flatnonzero(np.frombuffer(clean, np.uint8) == 32)
-                    first = np.searchsorted(gaps, [end + 1 - size for end, (size, _, _) in matches]).tolist()
-                    new = [(k, k + n - 1) for k, (_, (_, n, _)) in zip(first, matches)]
+                spans, names = patterns.found(words)
+                if spans:
                     old = [(h["first"], h["last"]) for h in rows["hits"][i]]
-                    rows["hits"][i] = [dict(zip(("first", "last"), h)) for h in _merged(old + new)]
-                    rows["items"][i] = sorted(set(rows["items"][i]).union(*(names for _, (_, _, names) in matches)))
+                    rows["hits"][i] = [dict(zip(("first", "last"), h)) for h in _merged([*old, *spans])]
+                    rows["items"][i] = sorted(names.union(rows["items"][i]))
             yield pa.RecordBatch.from_pydict(rows, batch.schema)
 
     return run
