@@ -320,35 +320,45 @@ def recommend_excluding_seed(
     )
 
 
+FINISHED = "path string, requests string"
+
+
+def _finished(spark: SparkSession, out: str, column: str, schema: str) -> DataFrame:
+    """The rows below the folders that ``column`` names for all batches recorded as finished."""
+    batches = []
+    if table_exists(spark, f"{out}/finished"):
+        batches = [r[0] for r in spark.read.schema(FINISHED).parquet(f"{out}/finished").select(column).dropna().collect()]
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+
+
 def _finished_answers(spark: SparkSession, out: str) -> DataFrame:
-    """The answers of all batches that are recorded as finished."""
-    if not table_exists(spark, f"{out}/finished"):
-        return spark.createDataFrame([], ANSWER_SCHEMA)
-    batches = [r.path for r in spark.read.parquet(f"{out}/finished").select("path").collect()]
-    return spark.read.schema(ANSWER_SCHEMA).parquet(*batches)
+    return _finished(spark, out, "path", ANSWER_SCHEMA)
 
 
-def _record_finished(spark: SparkSession, out: str, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "path string").coalesce(1).write.mode("append").parquet(f"{out}/finished")
+def _record_finished(spark: SparkSession, out: str, batch: str, requests: str) -> None:
+    spark.createDataFrame([(batch, requests)], FINISHED).coalesce(1).write.mode("append").parquet(f"{out}/finished")
 
 
 def answer_requests(
     spark: SparkSession, requests: DataFrame, index: idx.TrackIndex, out: str, per_batch: int = REQUESTS_PER_BATCH
 ) -> DataFrame:
-    """Answer the requests that have no stored answer yet, and return all answers stored in ``out``.
+    """Answer the requests that weren't handled yet, and return all answers stored in ``out``.
 
-    Requests are dealt to batches of about ``per_batch`` rows by their ids. Each batch has a
-    folder of its own and counts only once it is recorded as finished, so after a stop, even
-    one in the middle of a write, a re-run answers the rest whole and repeats no answer.
+    Requests are dealt to batches of about ``per_batch`` rows by their ids. Each batch has
+    folders of its own, one for its answers and one for the ids of its requests, whether they
+    have an answer or not. It counts only once it is recorded as finished, so after a stop, even
+    one in the middle of a write, a re-run handles the rest whole and repeats nothing.
     """
-    done = _finished_answers(spark, out).select("request_id").distinct()
-    pending = requests.join(done, "request_id", "left_anti")
+    done = _finished(spark, out, "requests", "request_id long")
+    pending = requests.join(done, requests.request_id.eqNullSafe(done.request_id), "left_anti")
     batches = -(-pending.count() // per_batch)
     for i in range(batches):
         own = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == i)
-        path = f"{out}/batches/{uuid.uuid4().hex}"
-        rec.recommend_for_requests(own, index.table, index.dim).write.parquet(path)
-        _record_finished(spark, out, path)
+        name = uuid.uuid4().hex
+        answers, handled = f"{out}/batches/{name}", f"{out}/handled/{name}"
+        rec.recommend_for_requests(own, index.table, index.dim).write.parquet(answers)
+        own.select("request_id").distinct().write.parquet(handled)
+        _record_finished(spark, out, answers, handled)
     return _finished_answers(spark, out)
 
 
@@ -397,7 +407,7 @@ def _request_seeds(spark: SparkSession, base_dir: str, index_table: DataFrame) -
 
 def nearest_tracks_exact(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
     """Each requested seed's k nearest tracks over the whole current catalog."""
-    table = _projected(_index_rows(spark, base_dir))
+    table = written_once(_projected(written_once(_index_rows(spark, base_dir))))
     seeds = _request_seeds(spark, base_dir, table)
     queries = seeds.join(
         table.select(F.col("id").alias("seed_id"), F.col("pca_features").alias("qvec")), "seed_id"
@@ -413,7 +423,7 @@ def approx_similar_tracks(spark: SparkSession, base_dir: str, k: int = rec.DEFAU
     Served by the exact grid join, so the recall bound holds with room to
     spare; distances are exact.
     """
-    table = _projected(_index_rows(spark, base_dir))
+    table = written_once(_projected(written_once(_index_rows(spark, base_dir))))
     queries = table.select(F.col("id").alias("qid"), F.col("pca_features").alias("qvec"))
     cands = table.select("id", F.col("pca_features").alias("vec"))
     found = knn_join(queries, cands, k, idx.COMPONENTS, exclude_self=True)

@@ -164,6 +164,29 @@ def test_requests_are_answered_whole_after_a_stop(spark, sf0001, fitted, tmp_pat
     want = answers_of(requests, index.table, index.dim).select(*got[0].__fields__).collect()
     assert 0 < first < len(got)
     assert sorted(got) == sorted(want)
+    # Requests without an answer are handled too, so another run has nothing left to do.
+    assert requests.select("request_id").distinct().count() > len({r.request_id for r in got})
+    monkeypatch.setattr(rec, "_record_finished", lambda *_: pytest.fail("a request was handled again"))
+    assert sorted(rec.answer_requests(spark, requests, index, str(tmp_path), per_batch=half).collect()) == sorted(got)
+
+
+def test_exact_neighbours_match_brute_force(spark, sf0001):
+    rows = rec._projected(rec._index_rows(spark, sf0001)).orderBy("id").collect()
+    ids, x = [r.id for r in rows], np.array([r.pca_features for r in rows])
+    place = {i: n for n, i in enumerate(ids)}
+
+    def distances(seed):
+        return np.sqrt(((x - x[place[seed]]) ** 2).sum(1))
+
+    exact = rec.nearest_tracks_exact(spark, sf0001).toPandas()
+    for seed, found in exact.sort_values("rank").groupby("seed_id"):
+        np.testing.assert_allclose(found["dist"], np.sort(distances(seed))[:10], atol=1e-6)
+        np.testing.assert_allclose(found["dist"], distances(seed)[[place[i] for i in found["id"]]], atol=1e-6)
+    assert exact.seed_id.nunique() > 10
+    others = rec.approx_similar_tracks(spark, sf0001).toPandas()
+    assert set(others["id"]) == set(ids) and not (others["id"] == others["neighbour_id"]).any()
+    for track, found in list(others.sort_values("rank").groupby("id"))[::20]:
+        np.testing.assert_allclose(found["dist"], np.sort(np.delete(distances(track), place[track]))[:10], atol=1e-6)
 
 
 def test_new_tracks_use_the_stored_model(spark, sf0001, fitted):
