@@ -8,7 +8,6 @@ windows from end to end, and their probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +23,6 @@ FILTERS = 8
 # Windows for which responses are held at once.
 BATCH = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def windows(text: str) -> np.ndarray:
     """The text's bytes in rows of ``WINDOW``, the last one filled up with zeros."""
@@ -62,7 +59,7 @@ class LanguageModel:
         return out
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t) and self.languages]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t)) and self.languages]
         out = [("und", 0.0)] * len(texts)
         if known:
             parts = [windows(texts[i]) for i in known]

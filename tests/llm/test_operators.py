@@ -272,6 +272,8 @@ def test_language_model():
     samples = [(" ".join(draw.choices(w, k=60)), k) for k, w in sounds.items() for _ in range(40)]
     model = train(samples)
     assert [p[0] for p in model.predict(["tipi kala " * 50, "grutz schno", None, "", "12 !?"])] == ["aa", "bb", "und", "und", "und"]
+    # Fractions, superscripts and circled numbers are no letters.
+    assert [p[0] == "und" for p in model.predict(["½ ² ①", "½ a"])] == [True, False]
 
 
 def test_language_is_learnt_behind_a_long_header():
