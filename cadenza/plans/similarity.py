@@ -1,8 +1,8 @@
 """Artists and genres with the most similar average sound.
 
 Each entity's eleven means are divided by their sample deviations, and its
-nearest other entities are found with the exact grid join (no all-pairs
-product), ties broken by name.
+nearest other entities are found with the exact nearest-neighbour join
+(no all-pairs product), ties broken by name.
 """
 
 from __future__ import annotations
