@@ -14,6 +14,7 @@ from cadenza.functions.text import is_nan, strip_double_quotes
 from cadenza.operators.knn import knn_join
 from cadenza.plans.analytics import genre_feature_profile
 from cadenza.plans.catalog import nan_sql
+from cadenza.sources.storage import written_once
 from cadenza.sources.tables import read_table
 
 # The eleven means, in the order the vectors use.
@@ -54,6 +55,7 @@ def scaled_vectors(df: DataFrame, name_col: str) -> DataFrame:
 
 
 def nearest_by_sound(vectors: DataFrame, k: int) -> DataFrame:
+    vectors = written_once(vectors)
     queries = vectors.select(F.col("name").alias("qid"), F.col("vec").alias("qvec"))
     cands = vectors.select(F.col("name").alias("id"), "vec")
     return knn_join(queries, cands, k, len(SOUND_FEATURES), exclude_self=True)
@@ -83,7 +85,7 @@ def similar_genres(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 def genre_similarity_from_tracks(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k nearest genres of every genre by the mean sound of the catalog's own tracks, and the
     place each has in the provider's view (NULL where the provider's file lacks either genre)."""
-    own = _complete(genre_feature_profile(spark, base_dir))
+    own = written_once(_complete(genre_feature_profile(spark, base_dir)))
     near = nearest_by_sound(scaled_vectors(own, "genre"), k)
     # The provider's list of genres is short and fixed, so all its places are worked out.
     stats = _complete(read_table(spark, base_dir, "genre_stats"))
