@@ -44,6 +44,14 @@ def test_empty_sides(spark):
     assert close_texts(some, none).collect() == close_texts(none, some).collect() == []
 
 
+def test_entries_are_not_broadcast(spark, capsys):
+    sides = [spark.createDataFrame([(t,)], "t string") for t in ("river", "rivers")]
+    found = close_texts(*sides)
+    assert [tuple(r) for r in found.collect()] == [("river", "rivers", 1)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_suggestions_are_the_nearest_labels(spark, sf0001, odd):
     for base in (sf0001, odd):
         labels = {}
