@@ -6,15 +6,13 @@ the six-dimensional component space, ordered by distance and then id.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cadenza.functions.vectors import euclidean
 from cadenza.operators.knn import knn_join
-from cadenza.sources.storage import checkpoint_root
+from cadenza.sources.storage import written_once
 
 DEFAULT_K = 10
 DEFAULT_LABEL = "Marrowind Collective - Ember Tide"
@@ -121,32 +119,39 @@ def recommend_for_seeds(
     return found.select(F.col("qid").alias("seed_id"), "rank", "id", F.col("dist").alias("Dist"))
 
 
+def resolved_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Every request once, as ``request_id, seed_id, k_eff``: its seed and the tracks it is to get.
+    ``seed_id`` is NULL when it gets none.
+
+    Resolution joins the requests with the whole index and its result is used several times, so
+    it is written once to the shared folder.
+    """
+    k = F.coalesce(F.col("k"), F.lit(DEFAULT_K))
+    resolved = resolve_request_seeds(first_arrivals(requests), index)
+    return written_once(
+        resolved.select("request_id", F.when(k > 0, F.col("seed")).alias("seed_id"), k.alias("k_eff"))
+    )
+
+
 def recommend_for_requests(requests: DataFrame, index: DataFrame, dim: int = 6) -> DataFrame:
     """Answer every request once: the request's k (10 when NULL) nearest
-    index rows of its seed's cluster.
+    index rows of its seed's cluster."""
+    return answer_resolved(resolved_requests(requests, index), index, dim)
+
+
+def answer_resolved(resolved: DataFrame, index: DataFrame, dim: int = 6) -> DataFrame:
+    """Answers to ``resolved_requests``; ``index`` may be cut to the clusters of their seeds.
 
     Requests are collapsed to distinct seeds first, each searched once with
     the largest k asked for it, so a seed asked for by many requests costs
     one search; the answers are then joined back to the requests.
     """
-    firsts = first_arrivals(requests)
-    resolved = (
-        resolve_request_seeds(firsts, index)
-        .withColumn("k_eff", F.coalesce(F.col("k"), F.lit(DEFAULT_K)))
-        .where(F.col("seed").isNotNull() & (F.col("k_eff") > 0))
-        .select("request_id", "seed", "k_eff")
-    )
-    # Resolution joins every request against the whole index; it is used
-    # twice below, so it is written once to the shared checkpoint folder.
-    spark = requests.sparkSession
-    path = f"{checkpoint_root(spark)}/cadenza/scratch/requests-{uuid.uuid4().hex}"
-    resolved.write.parquet(path)
-    resolved = spark.read.parquet(path)
-    seeds = resolved.groupBy(F.col("seed").alias("seed_id")).agg(F.max("k_eff").cast("int").alias("seed_k"))
+    resolved = resolved.where(F.col("seed_id").isNotNull())
+    seeds = resolved.groupBy("seed_id").agg(F.max("k_eff").cast("int").alias("seed_k"))
     answers = recommend_for_seeds(index, seeds, None, dim, query_k="seed_k")
     labels = index.select("id", "artists_song")
     return (
-        resolved.select("request_id", F.col("seed").alias("seed_id"), "k_eff")
+        resolved.select("request_id", "seed_id", "k_eff")
         .join(answers, "seed_id")
         .where(F.col("rank") <= F.col("k_eff"))
         .join(labels, "id")

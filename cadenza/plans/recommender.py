@@ -301,6 +301,8 @@ FROM h GROUP BY day
 ANSWER_SCHEMA = "request_id long, rank int, id string, artists_song string, Dist double"
 # Requests answered and recorded at a time.
 REQUESTS_PER_BATCH = 1_000_000
+# Stands for the cluster of requests that get no answer.
+NO_CLUSTER = -1
 
 
 def recommend_similar(
@@ -344,24 +346,45 @@ def answer_requests(
 ) -> DataFrame:
     """Answer the requests that weren't handled yet, and return all answers stored in ``out``.
 
-    Requests are dealt to batches of about ``per_batch`` rows by their ids. Each batch has
+    Requests are dealt to batches by the clusters of their seeds, as many clusters to each as
+    keep it within ``per_batch`` requests, but one at least. A batch reads only its clusters, so
+    all batches together search the index once, however many they are. Each batch has
     folders of its own, one for its answers and one for the ids of its requests, whether they
     have an answer or not. It counts only once it is recorded as finished, so after a stop, even
     one in the middle of a write, a re-run handles the rest whole and repeats nothing.
     """
     done = _finished(spark, out, "requests", "request_id long")
     pending = requests.join(done, requests.request_id.eqNullSafe(done.request_id), "left_anti")
-    batches = -(-pending.count() // per_batch)
-    for i in range(batches):
-        own = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == i)
+    if pending.isEmpty():
+        return _finished_answers(spark, out)
+    resolved = rec.resolved_requests(pending, index.table)
+    clusters = index.table.select(F.col("id").alias("seed_id"), "cluster_pca")
+    placed = resolved.where("seed_id is not null").join(clusters, "seed_id")
+    unanswered = resolved.where("seed_id is null").withColumn("cluster_pca", F.lit(NO_CLUSTER))
+    placed = written_once(placed.unionByName(unanswered))
+    for batch in _cluster_batches(placed, per_batch):
+        own = placed.where(F.col("cluster_pca").isin(batch))
         name = uuid.uuid4().hex
         answers, handled = f"{out}/batches/{name}", f"{out}/handled/{name}"
-        rec.recommend_for_requests(own, index.table, index.dim).write.parquet(answers)
-        own.select("request_id").distinct().write.parquet(handled)
+        searched = index.table.where(F.col("cluster_pca").isin(batch))
+        rec.answer_resolved(own, searched, index.dim).write.parquet(answers)
+        own.select("request_id").write.parquet(handled)
         _record_finished(spark, out, answers, handled)
     return _finished_answers(spark, out)
 
 
+def _cluster_batches(placed: DataFrame, per_batch: int) -> list[list[int]]:
+    """Clusters dealt to batches of at most ``per_batch`` requests, or of one cluster."""
+    batches, size = [], 0
+    for cluster, n in placed.groupBy("cluster_pca").count().orderBy(F.desc("cluster_pca")).collect():
+        if not batches or size + n > per_batch:
+            batches.append([])
+            size = 0
+        batches[-1].append(cluster)
+        size += n
+    return batches
+
+
 def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer every logged request once with the current index, and store the answers."""
     index = idx.load_index(spark, base_dir)

@@ -170,6 +170,22 @@ def test_requests_are_answered_whole_after_a_stop(spark, sf0001, fitted, tmp_pat
     assert sorted(rec.answer_requests(spark, requests, index, str(tmp_path), per_batch=half).collect()) == sorted(got)
 
 
+def test_batches_of_requests_share_the_index_out(spark, sf0001, fitted, tmp_path, monkeypatch):
+    index, pdf = fitted
+    answer, searched = rec.rec.answer_resolved, []
+
+    def recorded(resolved, table, dim):
+        searched.append({r.cluster_pca for r in table.select("cluster_pca").distinct().collect()})
+        return answer(resolved, table, dim)
+
+    monkeypatch.setattr(rec.rec, "answer_resolved", recorded)
+    requests = read_table(spark, sf0001, "seed_requests")
+    rec.answer_requests(spark, requests, index, str(tmp_path), per_batch=requests.count() // 4)
+    assert len(searched) > 2
+    # No cluster is searched by two batches, so more requests never mean more passes over the index.
+    assert sum(map(len, searched)) == len(set().union(*searched))
+
+
 def test_exact_neighbours_match_brute_force(spark, sf0001):
     rows = rec._projected(rec._index_rows(spark, sf0001)).orderBy("id").collect()
     ids, x = [r.id for r in rows], np.array([r.pca_features for r in rows])
