@@ -431,7 +431,11 @@ def _request_seeds(spark: SparkSession, base_dir: str, index_table: DataFrame) -
 def nearest_tracks_exact(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
     """Each requested seed's k nearest tracks over the whole current catalog."""
     table = written_once(_projected(written_once(_index_rows(spark, base_dir))))
-    seeds = _request_seeds(spark, base_dir, table)
+    return _nearest_of_all(table, _request_seeds(spark, base_dir, table), k)
+
+
+def _nearest_of_all(table: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
+    """The k nearest rows of the whole ``table`` for every seed, whatever their clusters."""
     queries = seeds.join(
         table.select(F.col("id").alias("seed_id"), F.col("pca_features").alias("qvec")), "seed_id"
     ).withColumnRenamed("seed_id", "qid")
@@ -457,8 +461,8 @@ def cluster_search_recall(spark: SparkSession, base_dir: str, k: int = rec.DEFAU
     """Share of each requested seed's true k nearest tracks that the
     cluster-restricted search finds."""
     table = idx.load_index(spark, base_dir).table
-    seeds = _request_seeds(spark, base_dir, table)
-    exact = nearest_tracks_exact(spark, base_dir, k).select("seed_id", "id")
+    seeds = written_once(_request_seeds(spark, base_dir, table))
+    exact = _nearest_of_all(table, seeds, k).select("seed_id", "id")
     found = rec.recommend_for_seeds(table, seeds, k, idx.COMPONENTS).select("seed_id", "id")
     hits = exact.join(found, ["seed_id", "id"], "left_semi").groupBy("seed_id").agg(F.count(F.lit(1)).alias("hits"))
     wanted = exact.groupBy("seed_id").agg(F.count(F.lit(1)).alias("wanted"))

@@ -186,6 +186,20 @@ def test_batches_of_requests_share_the_index_out(spark, sf0001, fitted, tmp_path
     assert sum(map(len, searched)) == len(set().union(*searched))
 
 
+def test_recall_compares_searches_of_the_stored_index(spark, sf0001, fitted, monkeypatch):
+    _, pdf = fitted
+    monkeypatch.setattr(rec, "_index_rows", lambda *_: pytest.fail("the catalog was indexed again"))
+    got = rec.cluster_search_recall(spark, sf0001).toPandas().set_index("seed_id")
+    x, sizes = np.array(pdf.pca_features.tolist()), pdf.groupby("cluster_pca").size()
+    for seed in got.index[:20]:
+        row = pdf.set_index("id").loc[seed]
+        dist = np.sqrt(((x - np.array(row.pca_features)) ** 2).sum(1))
+        exact = pdf.id.values[np.lexsort((pdf.id.values.astype(str), dist))[:10]]
+        found = {i for i, _ in brute_recommend(pdf, seed, 10)}
+        assert got.recall[seed] == len(found & set(exact)) / 10
+        assert got.cluster_tracks[seed] == sizes[row.cluster_pca]
+
+
 def test_exact_neighbours_match_brute_force(spark, sf0001):
     rows = rec._projected(rec._index_rows(spark, sf0001)).orderBy("id").collect()
     ids, x = [r.id for r in rows], np.array([r.pca_features for r in rows])
